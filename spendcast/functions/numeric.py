@@ -49,14 +49,17 @@ def linear_slope(ys: Column, n: Column, x0: int = 0) -> Column:
     """
     nd = n.cast("double")
     x_mean = F.lit(float(x0)) + (nd - F.lit(1.0)) / F.lit(2.0)
-    sxy = F.aggregate(
-        F.zip_with(
-            ys,
-            F.sequence(F.lit(x0), F.lit(x0) + n - F.lit(1)),
-            lambda y, x: (x.cast("double") - x_mean) * y,
+    sxy = with_bound(
+        {"x_mean": x_mean, "ys": ys, "n": n},
+        lambda b: F.aggregate(
+            F.zip_with(
+                b["ys"],
+                F.sequence(F.lit(x0), F.lit(x0) + b["n"] - F.lit(1)),
+                lambda y, x: (x.cast("double") - b["x_mean"]) * y,
+            ),
+            F.lit(0.0),
+            lambda acc, v: acc + v,
         ),
-        F.lit(0.0),
-        lambda acc, v: acc + v,
     )
     sxx = nd * (nd * nd - F.lit(1.0)) / F.lit(12.0)
     return F.when(sxx > 0, sxy / sxx).otherwise(F.lit(0.0))
@@ -67,3 +70,24 @@ def linear_intercept(ys: Column, n: Column, slope: Column, x0: int = 0) -> Colum
     nd = n.cast("double")
     x_mean = F.lit(float(x0)) + (nd - F.lit(1.0)) / F.lit(2.0)
     return array_sum(ys) / nd - slope * x_mean
+
+
+def with_bound(values: dict[str, Column], body) -> Column:
+    """``body(bound)`` where ``bound`` holds ``values`` computed once per row.
+
+    A column referenced inside an array lambda is evaluated for every
+    element once the optimizer inlines it. Binding the per-row values to a
+    lambda variable first keeps them computed once.
+    """
+    packed = F.array(F.struct(*[v.alias(k) for k, v in values.items()]))
+    return F.get(F.transform(packed, body), 0)
+
+
+def positions(arr: Column | str) -> Column:
+    """``posexplode`` of an array that is never null or empty.
+
+    The outer form returns the same rows for such arrays. Unlike the inner
+    form it makes the optimizer add no ``size(arr) > 0`` filter, which it
+    would push below the projections and so compute the array twice.
+    """
+    return F.posexplode_outer(arr)

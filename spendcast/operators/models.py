@@ -24,6 +24,7 @@ from spendcast.functions.numeric import (
     linear_intercept,
     linear_slope,
     sorted_quantile,
+    with_bound,
 )
 from spendcast.functions.smoothing import damped_trend_forecast
 
@@ -61,8 +62,9 @@ def add_fences(series: DataFrame, cfg: ForecastConfig) -> DataFrame:
     s = s.withColumn("lower", F.col("q1") - k * (F.col("q3") - F.col("q1"))).withColumn(
         "upper", F.col("q3") + k * (F.col("q3") - F.col("q1"))
     )
-    ws = F.transform(
-        "ys", lambda v: F.least(F.greatest(v, F.col("lower")), F.col("upper"))
+    ws = with_bound(
+        {"lower": F.col("lower"), "upper": F.col("upper")},
+        lambda b: F.transform("ys", lambda v: F.least(F.greatest(v, b["lower"]), b["upper"])),
     )
     return s.withColumn("ws", F.when(F.col("holt_route"), ws)).drop("_sorted")
 
@@ -119,10 +121,11 @@ def add_holt(series: DataFrame, cfg: ForecastConfig) -> DataFrame:
         )
     )
     s = s.withColumn("floor", F.when(F.col("holt_route"), floor))
-    return s.withColumn(
-        "floored_forecast",
-        F.transform("log_forecast", lambda f: F.greatest(f, F.col("floor"))),
+    floored = with_bound(
+        {"floor": F.col("floor")},
+        lambda b: F.transform("log_forecast", lambda f: F.greatest(f, b["floor"])),
     )
+    return s.withColumn("floored_forecast", F.when(F.col("holt_route"), floored))
 
 
 def add_linear(series: DataFrame, cfg: ForecastConfig) -> DataFrame:
@@ -134,11 +137,13 @@ def add_linear(series: DataFrame, cfg: ForecastConfig) -> DataFrame:
         "intercept",
         F.when(short, linear_intercept(F.col("ys"), F.col("n"), F.col("slope"))),
     )
-    line = F.transform(
-        F.sequence(F.lit(1), F.lit(cfg.horizon)),
-        lambda h: F.greatest(
-            F.lit(0.0),
-            F.col("intercept") + F.col("slope") * (F.col("n") - 1 + h).cast("double"),
+    line = with_bound(
+        {"intercept": F.col("intercept"), "slope": F.col("slope"), "n": F.col("n")},
+        lambda b: F.transform(
+            F.sequence(F.lit(1), F.lit(cfg.horizon)),
+            lambda h: F.greatest(
+                F.lit(0.0), b["intercept"] + b["slope"] * (b["n"] - 1 + h).cast("double")
+            ),
         ),
     )
     return s.withColumn("linear_forecast", F.when(short, line))

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendcast.functions.dates import date_to_ordinal, ordinal_to_date
+from spendcast.functions.numeric import positions
 
 SERIES_KEYS = ("csp", "bu_id")
 
@@ -59,14 +60,23 @@ def build_series(monthly: DataFrame) -> DataFrame:
     )
 
 
-def explode_values(series: DataFrame, values: str, value_name: str, *extra: str) -> DataFrame:
-    """Long rows ``(csp, bu_id, *extra, month, position, value)`` of an array column."""
-    return series.select(
+def explode_values(
+    series: DataFrame, values: str, value_name: str, *extra: str, keep=None
+) -> DataFrame:
+    """Long rows ``(csp, bu_id, *extra, month, position, value)`` of an array column.
+
+    Series where ``keep`` is false give no rows (see ``explode_forecast``).
+    """
+    arr = F.col(values) if keep is None else F.when(keep, F.col(values))
+    rows = series.select(
         *SERIES_KEYS,
         *extra,
         "first_ord",
-        F.posexplode(values).alias("position", value_name),
-    ).select(
+        positions(arr).alias("position", value_name),
+    )
+    if keep is not None:
+        rows = rows.where(F.col("position").isNotNull())
+    return rows.select(
         *SERIES_KEYS,
         *extra,
         ordinal_to_date(F.col("first_ord") + F.col("position")).alias("month"),
