@@ -1,4 +1,12 @@
-"""Numeric expressions on doubles and on small per-series arrays."""
+"""Numeric expressions on doubles and on small per-series arrays.
+
+The array expressions are written as Spark SQL text and parsed once into a
+Column: a deep lambda built call by call through the Python API costs
+thousands of round trips to the JVM, while the parsed expression is the
+same plan. Arguments are SQL expressions, usually column names. Every
+number is written as a double literal, since a bare ``0.6`` in SQL text is
+a decimal.
+"""
 
 from __future__ import annotations
 
@@ -6,6 +14,14 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def dbl(x: float) -> str:
+    """A SQL double literal of ``x``, exact to the last bit."""
+    text = repr(float(x))
+    if "e" in text or "inf" in text or "nan" in text:
+        return f"CAST('{text}' AS DOUBLE)"
+    return f"{text}D"
+
+
 def round_cents(x: Column) -> Column:
     """Round to cents, half to even, without negative zero.
 
@@ -17,70 +33,78 @@ def round_cents(x: Column) -> Column:
     return F.when(r == 0, F.lit(0.0)).otherwise(r)
 
 
-def array_sum(arr: Column) -> Column:
+def sum_sql(arr: str) -> str:
+    return f"aggregate({arr}, 0.0D, (acc, v) -> acc + v)"
+
+
+def mean_sql(arr: str) -> str:
+    return f"({sum_sql(arr)} / size({arr}))"
+
+
+def array_sum(arr: Column | str) -> Column:
+    if isinstance(arr, str):
+        return F.expr(sum_sql(arr))
     return F.aggregate(arr, F.lit(0.0), lambda acc, v: acc + v)
 
 
-def array_mean(arr: Column) -> Column:
+def array_mean(arr: Column | str) -> Column:
+    if isinstance(arr, str):
+        return F.expr(mean_sql(arr))
     return array_sum(arr) / F.size(arr)
 
 
-def sorted_quantile(sorted_values: Column, n: Column, p: float) -> Column:
+def quantile_sql(sorted_values: str, n: str, p: float) -> str:
     """Linearly interpolated ``p``-quantile of an ascending array of length ``n``.
 
     The position is ``p * (n - 1)``; between its neighbours the value is
     interpolated from the nearer end, as NumPy's linear method does.
     """
-    pos = (n - F.lit(1)).cast("double") * F.lit(float(p))
-    lo = F.floor(pos).cast("int")
-    hi = F.ceil(pos).cast("int")
-    t = pos - lo
-    a = F.get(sorted_values, lo)
-    b = F.get(sorted_values, hi)
-    d = b - a
-    return F.when(t >= 0.5, b - d * (F.lit(1.0) - t)).otherwise(a + d * t)
+    pos = f"(CAST({n} - 1 AS DOUBLE) * {dbl(p)})"
+    return (
+        f"transform(array(named_struct("
+        f"'a', get({sorted_values}, CAST(floor({pos}) AS INT)), "
+        f"'b', get({sorted_values}, CAST(ceil({pos}) AS INT)), "
+        f"'t', {pos} - floor({pos}))), "
+        f"q -> CASE WHEN q.t >= 0.5D THEN q.b - (q.b - q.a) * (1.0D - q.t) "
+        f"ELSE q.a + (q.b - q.a) * q.t END)[0]"
+    )
+
 
+def sorted_quantile(sorted_values: str, n: str, p: float) -> Column:
+    return F.expr(quantile_sql(sorted_values, n, p))
 
-def linear_slope(ys: Column, n: Column, x0: int = 0) -> Column:
+
+def slope_sql(ys: str, n: str, x0: int = 0) -> str:
     """Least-squares slope of ``ys`` against ``x = x0 .. x0 + n - 1``; 0 for one point.
 
-    Uses ``sum((x - mean_x) * y) / sum((x - mean_x)^2)``, whose denominator
-    ``n (n^2 - 1) / 12`` is exact, so no second pass over ``ys`` is needed.
+    Uses ``sum((x - mean_x) * y) / sum((x - mean_x)^2)``. The denominator
+    is ``n (n^2 - 1) / 12`` exactly, and since the ``x - mean_x`` sum to
+    zero, the numerator needs no mean of ``y``: one pass over ``ys``.
     """
-    nd = n.cast("double")
-    x_mean = F.lit(float(x0)) + (nd - F.lit(1.0)) / F.lit(2.0)
-    sxy = with_bound(
-        {"x_mean": x_mean, "ys": ys, "n": n},
-        lambda b: F.aggregate(
-            F.zip_with(
-                b["ys"],
-                F.sequence(F.lit(x0), F.lit(x0) + b["n"] - F.lit(1)),
-                lambda y, x: (x.cast("double") - b["x_mean"]) * y,
-            ),
-            F.lit(0.0),
-            lambda acc, v: acc + v,
-        ),
+    nd = f"CAST({n} AS DOUBLE)"
+    return (
+        f"transform(array(named_struct('ys', {ys}, 'nd', {nd}, "
+        f"'xm', {dbl(x0)} + ({nd} - 1.0D) / 2.0D)), b -> "
+        f"CASE WHEN b.nd > 1.0D THEN "
+        f"aggregate(zip_with(b.ys, sequence({x0}, {x0} + CAST(b.nd AS INT) - 1), "
+        f"(y, x) -> (CAST(x AS DOUBLE) - b.xm) * y), 0.0D, (acc, v) -> acc + v) "
+        f"/ (b.nd * (b.nd * b.nd - 1.0D) / 12.0D) "
+        f"ELSE 0.0D END)[0]"
     )
-    sxx = nd * (nd * nd - F.lit(1.0)) / F.lit(12.0)
-    return F.when(sxx > 0, sxy / sxx).otherwise(F.lit(0.0))
 
 
-def linear_intercept(ys: Column, n: Column, slope: Column, x0: int = 0) -> Column:
+def intercept_sql(ys: str, n: str, slope: str, x0: int = 0) -> str:
     """Intercept of the least-squares line with the given ``slope``."""
-    nd = n.cast("double")
-    x_mean = F.lit(float(x0)) + (nd - F.lit(1.0)) / F.lit(2.0)
-    return array_sum(ys) / nd - slope * x_mean
+    nd = f"CAST({n} AS DOUBLE)"
+    return f"({sum_sql(ys)} / {nd} - ({slope}) * ({dbl(x0)} + ({nd} - 1.0D) / 2.0D))"
 
 
-def with_bound(values: dict[str, Column], body) -> Column:
-    """``body(bound)`` where ``bound`` holds ``values`` computed once per row.
+def linear_slope(ys: str, n: str, x0: int = 0) -> Column:
+    return F.expr(slope_sql(ys, n, x0))
 
-    A column referenced inside an array lambda is evaluated for every
-    element once the optimizer inlines it. Binding the per-row values to a
-    lambda variable first keeps them computed once.
-    """
-    packed = F.array(F.struct(*[v.alias(k) for k, v in values.items()]))
-    return F.get(F.transform(packed, body), 0)
+
+def linear_intercept(ys: str, n: str, slope: str, x0: int = 0) -> Column:
+    return F.expr(intercept_sql(ys, n, slope, x0))
 
 
 def positions(arr: Column | str) -> Column:

@@ -21,7 +21,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from spendcast.functions.numeric import linear_intercept, linear_slope
+from spendcast.functions.numeric import dbl, intercept_sql, slope_sql
 
 
 def damping_sums(phi: float, horizon: int) -> list[float]:
@@ -33,9 +33,39 @@ def damping_sums(phi: float, horizon: int) -> list[float]:
     return sums
 
 
+def damped_trend_sql(
+    ys: str,
+    n: str,
+    alpha: float,
+    beta: float,
+    phi: float,
+    horizon: int,
+    start_points: int = 10,
+) -> str:
+    """SQL of the array of ``horizon`` forecasts of the model fitted to ``ys`` (length ``n``)."""
+    a, b, p = dbl(alpha), dbl(beta), dbl(phi)
+    head = f"slice({ys}, 1, {start_points})"
+    reg_slope = slope_sql(head, str(start_points), x0=1)
+    reg_intercept = intercept_sql(head, str(start_points), reg_slope, x0=1)
+    level0 = f"CASE WHEN {n} >= {start_points} THEN {reg_intercept} ELSE get({ys}, 0) END"
+    trend0 = (
+        f"CASE WHEN {n} >= {start_points} THEN {reg_slope} "
+        f"ELSE get({ys}, 1) - get({ys}, 0) END"
+    )
+    phis = ", ".join(dbl(s) for s in damping_sums(phi, horizon))
+    level = f"({a} * y + (1.0D - {a}) * (s.level + {p} * s.trend))"
+    trend = f"({b} * ({level} - s.level) + (1.0D - {b}) * {p} * s.trend)"
+    return (
+        f"aggregate({ys}, "
+        f"named_struct('level', CAST({level0} AS DOUBLE), 'trend', CAST({trend0} AS DOUBLE)), "
+        f"(s, y) -> named_struct('level', {level}, 'trend', {trend}), "
+        f"s -> transform(array({phis}), k -> s.level + k * s.trend))"
+    )
+
+
 def damped_trend_forecast(
-    ys: Column,
-    n: Column,
+    ys: str,
+    n: str,
     alpha: float,
     beta: float,
     phi: float,
@@ -44,27 +74,6 @@ def damped_trend_forecast(
 ) -> Column:
     """Array of ``horizon`` forecasts of the damped-trend model fitted to ``ys``.
 
-    ``ys`` needs at least two values; ``n`` is its length.
+    ``ys`` (a SQL expression) needs at least two values; ``n`` is its length.
     """
-    a, b, p = F.lit(float(alpha)), F.lit(float(beta)), F.lit(float(phi))
-    head = F.slice(ys, 1, start_points)
-    points = F.lit(start_points)
-    reg_slope = linear_slope(head, points, x0=1)
-    reg_intercept = linear_intercept(head, points, reg_slope, x0=1)
-    long_enough = n >= F.lit(start_points)
-    level0 = F.when(long_enough, reg_intercept).otherwise(F.get(ys, 0))
-    trend0 = F.when(long_enough, reg_slope).otherwise(F.get(ys, 1) - F.get(ys, 0))
-    phis = F.array(*[F.lit(s) for s in damping_sums(phi, horizon)])
-
-    def step(state: Column, y: Column) -> Column:
-        level = a * y + (F.lit(1.0) - a) * (state["level"] + p * state["trend"])
-        trend = b * (level - state["level"]) + (F.lit(1.0) - b) * p * state["trend"]
-        return F.struct(level.alias("level"), trend.alias("trend"))
-
-    def finish(state: Column) -> Column:
-        return F.transform(phis, lambda s: state["level"] + s * state["trend"])
-
-    init = F.struct(
-        level0.cast("double").alias("level"), trend0.cast("double").alias("trend")
-    )
-    return F.aggregate(ys, init, step, finish)
+    return F.expr(damped_trend_sql(ys, n, alpha, beta, phi, horizon, start_points))

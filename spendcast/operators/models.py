@@ -20,133 +20,125 @@ from pyspark.sql import functions as F
 
 from spendcast.config import ForecastConfig
 from spendcast.functions.numeric import (
-    array_mean,
-    linear_intercept,
-    linear_slope,
-    sorted_quantile,
-    with_bound,
+    dbl,
+    intercept_sql,
+    mean_sql,
+    quantile_sql,
+    slope_sql,
 )
-from spendcast.functions.smoothing import damped_trend_forecast
+from spendcast.functions.smoothing import damped_trend_sql
 
 
-def _holt(cfg: ForecastConfig, values, n):
-    return damped_trend_forecast(
-        values,
-        n,
-        cfg.alpha,
-        cfg.beta,
-        cfg.phi,
-        cfg.horizon,
-        cfg.regression_start_points,
+def _holt_sql(cfg: ForecastConfig, values: str) -> str:
+    return damped_trend_sql(
+        values, "n", cfg.alpha, cfg.beta, cfg.phi, cfg.horizon, cfg.regression_start_points
     )
 
 
 def add_routes(series: DataFrame, cfg: ForecastConfig) -> DataFrame:
     """Adds ``is_long, all_zero, holt_route``."""
-    return (
-        series.withColumn("is_long", F.col("month_count") >= F.lit(cfg.min_long_months))
-        .withColumn("all_zero", F.array_max("ys") == F.lit(0.0))
-        .withColumn("holt_route", F.col("is_long") & ~F.col("all_zero"))
+    is_long = F.col("month_count") >= F.lit(cfg.min_long_months)
+    all_zero = F.array_max("ys") == F.lit(0.0)
+    return series.withColumns(
+        {"is_long": is_long, "all_zero": all_zero, "holt_route": is_long & ~all_zero}
     )
 
 
 def add_fences(series: DataFrame, cfg: ForecastConfig) -> DataFrame:
     """Adds quartiles, fences and the winsorized values ``ws`` of holt-route series."""
-    k = F.lit(float(cfg.iqr_multiplier))
-    s = series.withColumn(
-        "_sorted", F.when(F.col("holt_route"), F.array_sort("ys"))
+    k = dbl(cfg.iqr_multiplier)
+    s = series.withColumn("_sorted", F.expr("CASE WHEN holt_route THEN array_sort(ys) END"))
+    s = s.withColumns(
+        {
+            "q1": F.expr(quantile_sql("_sorted", "n", 0.25)),
+            "q3": F.expr(quantile_sql("_sorted", "n", 0.75)),
+        }
     )
-    s = s.withColumn("q1", sorted_quantile(F.col("_sorted"), F.col("n"), 0.25)).withColumn(
-        "q3", sorted_quantile(F.col("_sorted"), F.col("n"), 0.75)
+    s = s.withColumns(
+        {"lower": F.expr(f"q1 - {k} * (q3 - q1)"), "upper": F.expr(f"q3 + {k} * (q3 - q1)")}
     )
-    s = s.withColumn("lower", F.col("q1") - k * (F.col("q3") - F.col("q1"))).withColumn(
-        "upper", F.col("q3") + k * (F.col("q3") - F.col("q1"))
+    # The fences are bound to a lambda variable first, so they are computed
+    # once per series and not once per month.
+    ws = (
+        "CASE WHEN holt_route THEN transform(array(named_struct('lo', lower, 'hi', upper)), "
+        "b -> transform(ys, v -> least(greatest(v, b.lo), b.hi)))[0] END"
     )
-    ws = with_bound(
-        {"lower": F.col("lower"), "upper": F.col("upper")},
-        lambda b: F.transform("ys", lambda v: F.least(F.greatest(v, b["lower"]), b["upper"])),
-    )
-    return s.withColumn("ws", F.when(F.col("holt_route"), ws)).drop("_sorted")
+    return s.withColumn("ws", F.expr(ws)).drop("_sorted")
 
 
 def add_trend_stats(series: DataFrame, cfg: ForecastConfig) -> DataFrame:
     """Adds ``recent_mean, first_value, last_value, mean_change`` of ``ws``."""
     w = cfg.recent_window
-    recent = F.when(
-        F.col("n") >= F.lit(w), array_mean(F.slice("ws", -w, w))
-    ).otherwise(array_mean(F.col("ws")))
-    first = F.get(F.col("ws"), 0)
-    last = F.get(F.col("ws"), F.col("n") - 1)
-    return (
-        series.withColumn("recent_mean", F.when(F.col("holt_route"), recent))
-        .withColumn("first_value", F.when(F.col("holt_route"), first))
-        .withColumn("last_value", F.when(F.col("holt_route"), last))
-        .withColumn(
-            "mean_change",
-            F.when(
-                F.col("holt_route"),
-                (F.col("last_value") - F.col("first_value")) / (F.col("n") - 1).cast("double"),
+    recent = (
+        f"CASE WHEN n >= {w} THEN {mean_sql(f'slice(ws, -{w}, {w})')} ELSE {mean_sql('ws')} END"
+    )
+    first, last = "get(ws, 0)", "get(ws, n - 1)"
+    return series.withColumns(
+        {
+            "recent_mean": F.expr(f"CASE WHEN holt_route THEN {recent} END"),
+            "first_value": F.expr(f"CASE WHEN holt_route THEN {first} END"),
+            "last_value": F.expr(f"CASE WHEN holt_route THEN {last} END"),
+            "mean_change": F.expr(
+                f"CASE WHEN holt_route THEN ({last} - {first}) / CAST(n - 1 AS DOUBLE) END"
             ),
-        )
+        }
     )
 
 
 def add_holt(series: DataFrame, cfg: ForecastConfig) -> DataFrame:
     """Adds the plain and log-scale damped-trend forecasts and the collapse test."""
-    plain = _holt(cfg, F.col("ws"), F.col("n"))
-    log_fit = F.transform(
-        _holt(cfg, F.transform("ws", lambda v: F.log1p(v)), F.col("n")),
-        lambda g: F.expm1(g),
-    )
-    s = series.withColumn("plain_forecast", F.when(F.col("holt_route"), plain)).withColumn(
-        "log_forecast", F.when(F.col("holt_route"), log_fit)
-    )
-    s = s.withColumn("forecast_mean", array_mean(F.col("plain_forecast"))).withColumn(
-        "forecast_min", F.array_min("plain_forecast")
-    )
-    recent = F.col("recent_mean")
-    low = (F.col("forecast_mean") < F.lit(cfg.collapse_mean_ratio) * recent) | (
-        F.col("forecast_min") < F.lit(cfg.collapse_min_ratio) * recent
-    )
-    s = s.withColumn("collapsed", (recent > F.lit(0.0)) & low).withColumn("collapsed_aws", low)
-    floor = F.when(
-        (F.col("last_value") < F.col("first_value"))
-        & (F.col("last_value") < F.lit(cfg.floor_drop_ratio) * recent),
-        F.lit(0.0),
-    ).otherwise(
-        F.greatest(
-            F.lit(cfg.floor_last_ratio) * F.col("last_value"),
-            F.lit(cfg.floor_recent_ratio) * recent,
-            F.lit(0.0),
-        )
-    )
-    s = s.withColumn("floor", F.when(F.col("holt_route"), floor))
-    floored = with_bound(
-        {"floor": F.col("floor")},
-        lambda b: F.transform("log_forecast", lambda f: F.greatest(f, b["floor"])),
-    )
-    return s.withColumn("floored_forecast", F.when(F.col("holt_route"), floored))
+    plain = _holt_sql(cfg, "ws")
+    log_fit = f"transform({_holt_sql(cfg, 'transform(ws, v -> log1p(v))')}, g -> expm1(g))"
+    s = series.withColumns(
+        {
+            "plain_forecast": F.expr(f"CASE WHEN holt_route THEN {plain} END"),
+            "log_forecast": F.expr(f"CASE WHEN holt_route THEN {log_fit} END"),
+        }
+    )
+    s = s.withColumns(
+        {
+            "forecast_mean": F.expr(mean_sql("plain_forecast")),
+            "forecast_min": F.array_min("plain_forecast"),
+        }
+    )
+    low = (
+        f"(forecast_mean < {dbl(cfg.collapse_mean_ratio)} * recent_mean "
+        f"OR forecast_min < {dbl(cfg.collapse_min_ratio)} * recent_mean)"
+    )
+    floor = (
+        f"CASE WHEN last_value < first_value "
+        f"AND last_value < {dbl(cfg.floor_drop_ratio)} * recent_mean THEN 0.0D "
+        f"ELSE greatest({dbl(cfg.floor_last_ratio)} * last_value, "
+        f"{dbl(cfg.floor_recent_ratio)} * recent_mean, 0.0D) END"
+    )
+    s = s.withColumns(
+        {
+            "collapsed": F.expr(f"recent_mean > 0.0D AND {low}"),
+            "collapsed_aws": F.expr(low),
+            "floor": F.expr(f"CASE WHEN holt_route THEN {floor} END"),
+        }
+    )
+    floored = (
+        "CASE WHEN holt_route THEN transform(array(floor), "
+        "fl -> transform(log_forecast, f -> greatest(f, fl)))[0] END"
+    )
+    return s.withColumn("floored_forecast", F.expr(floored))
 
 
 def add_linear(series: DataFrame, cfg: ForecastConfig) -> DataFrame:
     """Adds ``slope, intercept`` and the clamped straight-line forecast of short series."""
-    short = ~F.col("is_long")
-    s = series.withColumn(
-        "slope", F.when(short, linear_slope(F.col("ys"), F.col("n")))
-    ).withColumn(
+    s = series.withColumn("slope", F.expr(f"CASE WHEN NOT is_long THEN {slope_sql('ys', 'n')} END"))
+    s = s.withColumn(
         "intercept",
-        F.when(short, linear_intercept(F.col("ys"), F.col("n"), F.col("slope"))),
-    )
-    line = with_bound(
-        {"intercept": F.col("intercept"), "slope": F.col("slope"), "n": F.col("n")},
-        lambda b: F.transform(
-            F.sequence(F.lit(1), F.lit(cfg.horizon)),
-            lambda h: F.greatest(
-                F.lit(0.0), b["intercept"] + b["slope"] * (b["n"] - 1 + h).cast("double")
-            ),
-        ),
+        F.expr(f"CASE WHEN NOT is_long THEN {intercept_sql('ys', 'n', 'slope')} END"),
+    )
+    line = (
+        "CASE WHEN NOT is_long THEN "
+        "transform(array(named_struct('c', intercept, 'm', slope, 'n', n)), "
+        f"b -> transform(sequence(1, {cfg.horizon}), "
+        "h -> greatest(0.0D, b.c + b.m * CAST(b.n - 1 + h AS DOUBLE))))[0] END"
     )
-    return s.withColumn("linear_forecast", F.when(short, line))
+    return s.withColumn("linear_forecast", F.expr(line))
 
 
 def collapsed_column(cfg: ForecastConfig) -> str:
@@ -163,18 +155,15 @@ def add_choice(series: DataFrame, cfg: ForecastConfig) -> DataFrame:
         .otherwise(F.lit("holt"))
     )
     zeros = F.array_repeat(F.lit(0.0), cfg.horizon)
-    return (
-        series.withColumn("method", method)
-        .withColumn(
-            "actual_values", F.when(F.col("holt_route"), F.col("ws")).otherwise(F.col("ys"))
-        )
-        .withColumn(
-            "forecast_values",
-            F.when(F.col("method") == "linear", F.col("linear_forecast"))
+    s = series.withColumn("method", method)
+    return s.withColumns(
+        {
+            "actual_values": F.when(F.col("holt_route"), F.col("ws")).otherwise(F.col("ys")),
+            "forecast_values": F.when(F.col("method") == "linear", F.col("linear_forecast"))
             .when(F.col("method") == "zero", zeros)
             .when(F.col("method") == "holt_log", F.col("floored_forecast"))
             .otherwise(F.col("plain_forecast")),
-        )
+        }
     )
 
 

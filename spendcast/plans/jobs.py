@@ -51,7 +51,7 @@ def run_for(
 
 
 def scan_inputs(spark: SparkSession, root: str) -> DataFrame:
-    return scan_tables(read_folder(spark, root, with_forecast=False))
+    return scan_tables(read_folder(spark, root))
 
 
 def filter_provider(spark: SparkSession, root: str, provider: str = "AWS") -> DataFrame:

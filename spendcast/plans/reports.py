@@ -403,11 +403,7 @@ def backtest_forecast_error(run: SpendForecast, cutoff_month: int) -> DataFrame:
     """
     t = run.tables
     truncated = SpendForecast(
-        SpendTables(
-            chargeback=t.chargeback.where(F.col("month") < F.lit(int(cutoff_month))),
-            business_units=t.business_units,
-            bu_hierarchy=t.bu_hierarchy,
-        ),
+        t.with_chargeback(t.chargeback.where(F.col("month") < F.lit(int(cutoff_month)))),
         run.as_of_month,
         run.providers,
         run.config,

@@ -35,9 +35,9 @@ class Tenant:
 
     def tables(self, spark: SparkSession):
         if self.database is not None:
-            return read_database(spark, self.database, with_forecast=False)
+            return read_database(spark, self.database)
         if self.root is not None:
-            return read_folder(spark, self.root, with_forecast=False)
+            return read_folder(spark, self.root)
         raise ValueError(f"tenant {self.name!r} has neither a database nor a folder")
 
 

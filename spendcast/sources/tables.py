@@ -9,7 +9,7 @@ as null would silently change the roll-up.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -62,52 +62,91 @@ def conform(df: DataFrame, schema: StructType, source: str) -> DataFrame:
     return df.select(columns)
 
 
-@dataclass(frozen=True)
+TABLE_SCHEMAS = {
+    "chargeback": schemas.CHARGEBACK,
+    "business_units": schemas.BUSINESS_UNITS,
+    "bu_hierarchy": schemas.BU_HIERARCHY,
+    "published_forecast": schemas.FORECAST_TABLE,
+}
+
+
 class SpendTables:
-    """The inputs of one tenant's run, already typed."""
+    """The typed inputs of one tenant's run.
+
+    Frames can be given directly, or loaded on first use by ``loader``
+    (a function of the table name), so a query only reads the tables it
+    touches.
+    """
 
-    chargeback: DataFrame
-    business_units: DataFrame
-    bu_hierarchy: DataFrame
-    published_forecast: DataFrame | None = None
+    def __init__(
+        self,
+        chargeback: DataFrame | None = None,
+        business_units: DataFrame | None = None,
+        bu_hierarchy: DataFrame | None = None,
+        published_forecast: DataFrame | None = None,
+        *,
+        loader: Callable[[str], DataFrame] | None = None,
+    ) -> None:
+        self._frames = {
+            "chargeback": chargeback,
+            "business_units": business_units,
+            "bu_hierarchy": bu_hierarchy,
+            "published_forecast": published_forecast,
+        }
+        self._loader = loader
+
+    def _get(self, name: str) -> DataFrame:
+        frame = self._frames[name]
+        if frame is None:
+            if self._loader is None:
+                raise ValueError(f"no {name} table was given")
+            frame = self._frames[name] = self._loader(name)
+        return frame
+
+    @property
+    def chargeback(self) -> DataFrame:
+        return self._get("chargeback")
+
+    @property
+    def business_units(self) -> DataFrame:
+        return self._get("business_units")
+
+    @property
+    def bu_hierarchy(self) -> DataFrame:
+        return self._get("bu_hierarchy")
+
+    @property
+    def published_forecast(self) -> DataFrame:
+        return self._get("published_forecast")
+
+    def with_chargeback(self, chargeback: DataFrame) -> "SpendTables":
+        """The same tables with other cost lines."""
+        return SpendTables(
+            chargeback,
+            loader=self._get,
+        )
 
 
 def _read_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     return conform(spark.read.parquet(path), schema, path)
 
 
-def read_folder(spark: SparkSession, root: str, with_forecast: bool = True) -> SpendTables:
-    """Read ``<root>/<table>.parquet`` for each input table."""
+def read_folder(spark: SparkSession, root: str) -> SpendTables:
+    """Tables stored as ``<root>/<table>.parquet``, each read when first used."""
     root = root.rstrip("/")
-    forecast = (
-        _read_parquet(spark, f"{root}/published_forecast.parquet", schemas.FORECAST_TABLE)
-        if with_forecast
-        else None
-    )
     return SpendTables(
-        chargeback=_read_parquet(spark, f"{root}/chargeback.parquet", schemas.CHARGEBACK),
-        business_units=_read_parquet(
-            spark, f"{root}/business_units.parquet", schemas.BUSINESS_UNITS
-        ),
-        bu_hierarchy=_read_parquet(spark, f"{root}/bu_hierarchy.parquet", schemas.BU_HIERARCHY),
-        published_forecast=forecast,
+        loader=lambda name: _read_parquet(spark, f"{root}/{name}.parquet", TABLE_SCHEMAS[name])
     )
 
 
-def read_database(spark: SparkSession, database: str, with_forecast: bool = True) -> SpendTables:
-    """Read the input tables of a tenant from its catalog database."""
+def read_database(spark: SparkSession, database: str) -> SpendTables:
+    """Tables of a tenant's catalog database, each read when first used."""
 
-    def table(name: str, schema: StructType) -> DataFrame:
-        return conform(spark.read.table(f"`{database}`.`{name}`"), schema, f"{database}.{name}")
+    def load(name: str) -> DataFrame:
+        table = spark.read.table(f"`{database}`.`{name}`")
+        return conform(table, TABLE_SCHEMAS[name], f"{database}.{name}")
 
-    return SpendTables(
-        chargeback=table("chargeback", schemas.CHARGEBACK),
-        business_units=table("business_units", schemas.BUSINESS_UNITS),
-        bu_hierarchy=table("bu_hierarchy", schemas.BU_HIERARCHY),
-        published_forecast=table("published_forecast", schemas.FORECAST_TABLE)
-        if with_forecast
-        else None,
-    )
+    return SpendTables(loader=load)
 
 
 def cost_input(tables: SpendTables) -> DataFrame:
