@@ -121,16 +121,26 @@ def total_monthly_spend(unit_costs: DataFrame, units: DataFrame) -> DataFrame:
     return _to_monthly(totals.crossJoin(F.broadcast(per_month)), "bu_id")
 
 
-def monthly_spend_from_lines(
-    lines: DataFrame, hierarchy: DataFrame, units: DataFrame
+def monthly_spend_from_partials(
+    unit_costs: DataFrame, hierarchy: DataFrame, units: DataFrame
 ) -> DataFrame:
-    """Unit-level rows stacked on total rows, from provider lines already selected."""
-    unit_costs = costs_by_unit_month(lines)
+    """Unit-level rows stacked on total rows, from sums per (csp, unit, month).
+
+    ``unit_costs`` has ``csp, business_unit_id, month, cost`` with one row
+    per key, as ``costs_by_unit_month`` or a streaming aggregation keeps it.
+    """
     unit = unit_monthly_spend(unit_costs, hierarchy, units)
     total = total_monthly_spend(unit_costs, units)
     return unit.unionByName(total).select(*MONTHLY_COLUMNS)
 
 
+def monthly_spend_from_lines(
+    lines: DataFrame, hierarchy: DataFrame, units: DataFrame
+) -> DataFrame:
+    """Unit-level rows stacked on total rows, from provider lines already selected."""
+    return monthly_spend_from_partials(costs_by_unit_month(lines), hierarchy, units)
+
+
 def monthly_spend(
     chargeback: DataFrame,
     hierarchy: DataFrame,

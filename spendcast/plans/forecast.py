@@ -18,7 +18,7 @@ from spendcast.config import DEFAULT_PROVIDERS, ForecastConfig
 from spendcast.operators.filters import provider_lines, unit_catalog
 from spendcast.operators.models import fit_series
 from spendcast.operators.output import actuals_with_forecast, shape_output
-from spendcast.operators.rollup import monthly_spend_from_lines
+from spendcast.operators.rollup import monthly_spend_from_lines, monthly_spend_from_partials
 from spendcast.operators.series import build_series
 from spendcast.sources import forecast_table
 from spendcast.sources.tables import SpendTables
@@ -41,6 +41,7 @@ class SpendForecast:
         as_of_month: int,
         providers: Iterable[str] = ("AWS",),
         config: ForecastConfig | None = None,
+        unit_costs: DataFrame | None = None,
     ) -> None:
         self.tables = tables
         self.as_of_month = int(as_of_month)
@@ -48,9 +49,31 @@ class SpendForecast:
         if not self.providers:
             raise ValueError("at least one provider is required")
         self.config = config or ForecastConfig()
+        self._unit_costs = unit_costs
 
     def with_config(self, config: ForecastConfig) -> "SpendForecast":
-        return SpendForecast(self.tables, self.as_of_month, self.providers, config)
+        return SpendForecast(
+            self.tables, self.as_of_month, self.providers, config, self._unit_costs
+        )
+
+    @classmethod
+    def from_partials(
+        cls,
+        unit_costs: DataFrame,
+        tables: SpendTables,
+        as_of_month: int,
+        providers: Iterable[str],
+        config: ForecastConfig | None = None,
+    ) -> "SpendForecast":
+        """A run over sums per (csp, unit, month) kept elsewhere, such as a stream's state.
+
+        Rows of other providers or of the open month are left out here.
+        """
+        wanted = sorted({p.upper() for p in providers})
+        kept = unit_costs.where(
+            F.col("csp").isin(wanted) & (F.col("month") != F.lit(int(as_of_month)))
+        )
+        return cls(tables, as_of_month, wanted, config, kept)
 
     @cached_property
     def lines(self) -> DataFrame:
@@ -63,9 +86,10 @@ class SpendForecast:
 
     @cached_property
     def monthly(self) -> DataFrame:
-        return monthly_spend_from_lines(
-            self.lines, self.tables.bu_hierarchy, self.tables.business_units
-        )
+        t = self.tables
+        if self._unit_costs is not None:
+            return monthly_spend_from_partials(self._unit_costs, t.bu_hierarchy, t.business_units)
+        return monthly_spend_from_lines(self.lines, t.bu_hierarchy, t.business_units)
 
     @cached_property
     def catalog(self) -> DataFrame:
