@@ -15,7 +15,6 @@ from spendcast.sources.tables import SpendTables
 
 @pytest.fixture(scope="session")
 def spark():
-    checkpoint_dir = tempfile.mkdtemp(prefix="spendcast-test-", dir="/tmp")
     session = (
         SparkSession.builder.master("local[4]")
         .appName("spendcast-tests")
@@ -23,11 +22,13 @@ def spark():
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.adaptive.enabled", "true")
-        .config("spark.checkpoint.dir", checkpoint_dir)
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
-    session.sparkContext.setCheckpointDir(checkpoint_dir)
+    if not session.sparkContext.getCheckpointDir():
+        session.sparkContext.setCheckpointDir(
+            tempfile.mkdtemp(prefix="spendcast-test-", dir="/tmp")
+        )
     yield session
     session.stop()
 
