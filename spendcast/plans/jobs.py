@@ -410,10 +410,27 @@ def backtest_forecast_error(
 ) -> DataFrame:
     """Backtest on the twelve months before the open month unless ``cutoff_month`` is given."""
     run = run_for(spark, root, provider, as_of_month)
-    if cutoff_month is None:
-        o = yyyymm_to_ordinal(run.as_of_month) - 12
-        cutoff_month = (o // 12) * 100 + o % 12 + 1
-    return reports.backtest_forecast_error(run, cutoff_month)
+    return reports.backtest_forecast_error(run, _backtest_cutoff(run.as_of_month, cutoff_month))
+
+
+def _backtest_cutoff(as_of_month: int, cutoff_month: int | None) -> int:
+    if cutoff_month is not None:
+        return int(cutoff_month)
+    o = yyyymm_to_ordinal(as_of_month) - 12
+    return (o // 12) * 100 + o % 12 + 1
+
+
+def forecast_accuracy_by_method(
+    spark: SparkSession,
+    root: str,
+    as_of_month: int | None = None,
+    cutoff_month: int | None = None,
+) -> DataFrame:
+    """Backtest error of every provider, per forecast method."""
+    run = run_for(spark, root, as_of_month=as_of_month, providers=DEFAULT_PROVIDERS)
+    return reports.forecast_accuracy_by_method(
+        run, _backtest_cutoff(run.as_of_month, cutoff_month)
+    )
 
 
 def forecast_revision_diff(

@@ -394,13 +394,7 @@ def forecast_revision_diff(run: SpendForecast, stored: DataFrame) -> DataFrame:
     )
 
 
-def backtest_forecast_error(run: SpendForecast, cutoff_month: int) -> DataFrame:
-    """Error of a run that only saw months before ``cutoff_month``.
-
-    Compares its forecasts for ``cutoff_month`` up to the month before the
-    open month with the cleaned spend (negative months as 0, missing as 0)
-    of the full roll-up.
-    """
+def _backtest(run: SpendForecast, cutoff_month: int) -> tuple[SpendForecast, DataFrame]:
     t = run.tables
     truncated = SpendForecast(
         t.with_chargeback(t.chargeback.where(F.col("month") < F.lit(int(cutoff_month)))),
@@ -427,13 +421,51 @@ def backtest_forecast_error(run: SpendForecast, cutoff_month: int) -> DataFrame:
         "left",
     )
     value = F.coalesce(F.col("_actual"), F.lit(0.0))
-    return joined.select(
+    errors = joined.select(
+        "csp",
         "fo_business_unit_id",
         "year_month",
         F.col("spend").alias("forecast"),
         value.alias("actual"),
         F.abs(F.col("spend") - value).alias("abs_error"),
     )
+    return truncated, errors
+
+
+def backtest_forecast_error(run: SpendForecast, cutoff_month: int) -> DataFrame:
+    """Error of a run that only saw months before ``cutoff_month``.
+
+    Compares its forecasts for ``cutoff_month`` up to the month before the
+    open month with the cleaned spend (negative months as 0, missing as 0)
+    of the full roll-up.
+    """
+    return _backtest(run, cutoff_month)[1].drop("csp")
+
+
+def forecast_accuracy_by_method(run: SpendForecast, cutoff_month: int) -> DataFrame:
+    """Backtest error per provider and forecast method.
+
+    ``wape`` is the summed absolute error over the summed actual spend
+    (null when no spend was observed); ``mean_abs_error`` is per forecast
+    month. Tells which route's forecasts miss most, and by how much.
+    """
+    truncated, errors = _backtest(run, cutoff_month)
+    methods = truncated.routed.select(
+        F.col("csp").alias("_csp"), F.col("bu_id").alias("_bu_id"), "method"
+    )
+    tagged = errors.join(
+        methods,
+        (F.col("csp") == F.col("_csp")) & (F.col("fo_business_unit_id") == F.col("_bu_id")),
+        "inner",
+    )
+    return tagged.groupBy("csp", "method").agg(
+        F.count_distinct("fo_business_unit_id").alias("series"),
+        F.count(F.lit(1)).alias("forecast_months"),
+        F.sum("forecast").alias("forecast_total"),
+        F.sum("actual").alias("actual_total"),
+        F.avg("abs_error").alias("mean_abs_error"),
+        (F.sum("abs_error") / F.nullif(F.sum("actual"), F.lit(0.0))).alias("wape"),
+    )
 
 
 # --- line-level steps of the roll-up ------------------------------------------

@@ -158,3 +158,14 @@ def test_output_has_consecutive_months_per_series(run, output):
         months.sort()
         assert months == list(range(months[0], months[0] + len(months)))
         assert len(months) == series[unit]["n"] + 12
+
+
+def test_accuracy_by_method_sums_backtest(spark, sf_dir):
+    run = SpendForecast(read_folder(spark, sf_dir), AS_OF, DEFAULT_PROVIDERS)
+    summary = reports.forecast_accuracy_by_method(run, 202601).collect()
+    errors = reports.backtest_forecast_error(run, 202601).collect()
+    assert sum(r["forecast_months"] for r in summary) == len(errors)
+    assert sum(r["mean_abs_error"] * r["forecast_months"] for r in summary) == pytest.approx(
+        sum(r["abs_error"] for r in errors)
+    )
+    assert {r["method"] for r in summary} <= {"linear", "zero", "holt", "holt_log"}
