@@ -19,12 +19,13 @@ def reference_sql(name: str) -> str:
     """The full text of ``<name>.sql``.
 
     A file whose first line is ``-- with: <prefix>`` continues the common
-    table expressions of ``<prefix>.sql``; the two are joined here.
+    table expressions of ``<prefix>.sql`` (which may continue another);
+    they are joined here.
     """
     body = _read(name)
     first, _, rest = body.partition("\n")
     if first.startswith("-- with:"):
-        return _read(first.split(":", 1)[1].strip()) + rest
+        return reference_sql(first.split(":", 1)[1].strip()) + rest
     return body
 
 
