@@ -12,7 +12,6 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from spendcast.config import DEFAULT_PROVIDERS, ForecastConfig
 from spendcast.functions.dates import yyyymm_to_ordinal
@@ -484,6 +483,3 @@ def forecast_viewer(spark: SparkSession, root: str, provider: str = "AWS") -> Da
     if named.isEmpty():
         raise EmptyRunError(f"no stored forecast rows for {provider.upper()}")
     return charts.viewer_rows(named)
-
-
-__all__ = [name for name in dir() if not name.startswith("_") and name not in {"F", "dt"}]
