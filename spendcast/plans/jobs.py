@@ -362,6 +362,15 @@ def spend_forecast_rows(
     return run_for(spark, root, provider, as_of_month).output
 
 
+def spend_forecast_aws_variant_rows(
+    spark: SparkSession, root: str, as_of_month: int | None = None
+) -> DataFrame:
+    """The rows the AWS variant of the job would publish, without writing them."""
+    return run_for(
+        spark, root, "AWS", as_of_month, ForecastConfig().aws_variant()
+    ).output
+
+
 def preview_output(
     spark: SparkSession, root: str, provider: str = "AWS", as_of_month: int | None = None
 ) -> DataFrame:

@@ -69,7 +69,11 @@ routes AS (
          CASE WHEN r.month_count < 6 THEN 'linear'
               WHEN r.max_spent = 0 THEN 'zero'
               WHEN c.recent_mean > 0 AND c.low THEN 'holt_log'
-              ELSE 'holt' END AS method
+              ELSE 'holt' END AS method,
+         CASE WHEN r.month_count < 6 THEN 'linear'
+              WHEN r.max_spent = 0 THEN 'zero'
+              WHEN c.low THEN 'holt_log'
+              ELSE 'holt' END AS method_aws
   FROM routed r
   LEFT JOIN collapse c ON c.csp = r.csp AND c.bu_id IS NOT DISTINCT FROM r.bu_id
   WHERE r.bu_id IN (SELECT id FROM catalog)
@@ -89,22 +93,34 @@ actual_rows AS (
   LEFT JOIN winsorized w
     ON w.csp = f.csp AND w.bu_id IS NOT DISTINCT FROM f.bu_id AND w.position = f.position
 ),
-forecast_rows AS (
+forecast_both AS (
   SELECT r.csp, r.bu_id, CAST(r.last_month + to_months(p.h) AS DATE) AS month,
          CASE r.method
            WHEN 'linear' THEN greatest(0.0, l.intercept + l.slope * (r.n - 1 + p.h))
            WHEN 'zero' THEN 0.0
            WHEN 'holt' THEN hf.plain
            ELSE greatest(hf.log_fc, c.floor) END AS spend,
+         CASE r.method_aws
+           WHEN 'linear' THEN greatest(0.0, l.intercept + l.slope * (r.n - 1 + p.h))
+           WHEN 'zero' THEN 0.0
+           WHEN 'holt' THEN hf.plain
+           ELSE greatest(hf.log_fc, c.floor) END AS spend_aws,
          TRUE AS is_forecast
   FROM routes r CROSS JOIN phis p
   LEFT JOIN lin l ON l.csp = r.csp AND l.bu_id IS NOT DISTINCT FROM r.bu_id
   LEFT JOIN holt_fc hf ON hf.csp = r.csp AND hf.bu_id IS NOT DISTINCT FROM r.bu_id AND hf.h = p.h
   LEFT JOIN collapse c ON c.csp = r.csp AND c.bu_id IS NOT DISTINCT FROM r.bu_id
 ),
+forecast_rows AS (
+  SELECT csp, bu_id, month, spend, is_forecast FROM forecast_both
+),
 stacked AS (
   SELECT * FROM actual_rows UNION ALL SELECT * FROM forecast_rows
 ),
+stacked_aws AS (
+  SELECT * FROM actual_rows
+  UNION ALL SELECT csp, bu_id, month, spend_aws AS spend, is_forecast FROM forecast_both
+),
 shaped AS (
   SELECT upper(csp) AS csp, CAST(bu_id AS BIGINT) AS fo_business_unit_id,
          strftime(month, '%Y%m') AS year_month,
@@ -112,4 +128,12 @@ shaped AS (
               ELSE round_even(round_even(spend * 1e6, 0) / 1e4, 0) / 100 END AS spend,
          is_forecast AS forecast_flag
   FROM stacked
+),
+shaped_aws AS (
+  SELECT upper(csp) AS csp, CAST(bu_id AS BIGINT) AS fo_business_unit_id,
+         strftime(month, '%Y%m') AS year_month,
+         CASE WHEN round_even(round_even(spend * 1e6, 0) / 1e4, 0) / 100 = 0 THEN 0.0
+              ELSE round_even(round_even(spend * 1e6, 0) / 1e4, 0) / 100 END AS spend,
+         is_forecast AS forecast_flag
+  FROM stacked_aws
 )
