@@ -12,7 +12,6 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import (
     ByteType,
     DataType,
@@ -50,16 +49,16 @@ def conform(df: DataFrame, schema: StructType, source: str) -> DataFrame:
         actual = by_name.get(field.name.lower())
         if actual is None:
             raise SchemaMismatch(f"{source}: column {field.name!r} is missing")
-        column = F.col(f"`{actual.name}`")
+        quoted = "`" + actual.name.replace("`", "``") + "`"
         if actual.dataType != field.dataType:
             if not _widens(actual.dataType, field.dataType):
                 raise SchemaMismatch(
                     f"{source}: column {field.name!r} is {actual.dataType.simpleString()}, "
                     f"declared {field.dataType.simpleString()}"
                 )
-            column = column.cast(field.dataType)
-        columns.append(column.alias(field.name))
-    return df.select(columns)
+            quoted = f"CAST({quoted} AS {field.dataType.simpleString()})"
+        columns.append(f"{quoted} AS `{field.name}`")
+    return df.selectExpr(*columns)
 
 
 TABLE_SCHEMAS = {

@@ -29,6 +29,16 @@ from spendcast.sources import forecast_table, schemas
 from spendcast.sources.tables import SpendTables
 
 
+def _trigger(trigger: dict | None) -> dict:
+    """Keyword arguments of ``DataStreamWriter.trigger``.
+
+    The default processes the files present at start and stops, which suits
+    scheduled catch-up runs; pass ``{"processingTime": "10 minutes"}`` to
+    keep the query running.
+    """
+    return trigger or {"availableNow": True}
+
+
 def read_cost_stream(
     spark: SparkSession, source_dir: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
@@ -45,19 +55,19 @@ def ingest(
     target_dir: str,
     checkpoint_dir: str,
     max_files_per_trigger: int | None = None,
+    trigger: dict | None = None,
 ) -> StreamingQuery:
     """Append every arriving line to the Parquet table at ``target_dir``.
 
     The file sink commits each batch in its log, so readers of the table
     see whole batches only, and a restart resumes after the last one.
-    Runs until the files present at start are processed.
     """
     return (
         read_cost_stream(spark, source_dir, max_files_per_trigger)
         .writeStream.format("parquet")
         .outputMode("append")
         .option("checkpointLocation", checkpoint_dir)
-        .trigger(availableNow=True)
+        .trigger(**_trigger(trigger))
         .start(target_dir)
     )
 
@@ -84,6 +94,7 @@ def monthly_spend_stream(
     as_of_month: int,
     providers: Iterable[str] = DEFAULT_PROVIDERS,
     max_files_per_trigger: int | None = None,
+    trigger: dict | None = None,
 ) -> StreamingQuery:
     """Keep the roll-up of every provider current at ``result_dir``.
 
@@ -99,7 +110,7 @@ def monthly_spend_stream(
         .writeStream.outputMode("complete")
         .foreachBatch(publish)
         .option("checkpointLocation", checkpoint_dir)
-        .trigger(availableNow=True)
+        .trigger(**_trigger(trigger))
         .start()
     )
 
@@ -114,6 +125,7 @@ def forecast_refresh_stream(
     providers: Iterable[str] = DEFAULT_PROVIDERS,
     config: ForecastConfig | None = None,
     max_files_per_trigger: int | None = None,
+    trigger: dict | None = None,
 ) -> StreamingQuery:
     """Republish the forecasts of the providers with spend after every micro-batch.
 
@@ -139,6 +151,6 @@ def forecast_refresh_stream(
         .writeStream.outputMode("complete")
         .foreachBatch(publish)
         .option("checkpointLocation", checkpoint_dir)
-        .trigger(availableNow=True)
+        .trigger(**_trigger(trigger))
         .start()
     )
