@@ -53,9 +53,3 @@ def ordinal_to_date(c: Column | str) -> Column:
 def to_yyyymm_string(c: Column | str) -> Column:
     """Six-character ``YYYYMM`` text of a date."""
     return F.date_format(_col(c), "yyyyMM")
-
-
-def previous_month(value: int) -> int:
-    """The ``YYYYMM`` month before ``value``."""
-    o = yyyymm_to_ordinal(value) - 1
-    return (o // 12) * 100 + o % 12 + 1

@@ -41,18 +41,6 @@ def mean_sql(arr: str) -> str:
     return f"({sum_sql(arr)} / size({arr}))"
 
 
-def array_sum(arr: Column | str) -> Column:
-    if isinstance(arr, str):
-        return F.expr(sum_sql(arr))
-    return F.aggregate(arr, F.lit(0.0), lambda acc, v: acc + v)
-
-
-def array_mean(arr: Column | str) -> Column:
-    if isinstance(arr, str):
-        return F.expr(mean_sql(arr))
-    return array_sum(arr) / F.size(arr)
-
-
 def quantile_sql(sorted_values: str, n: str, p: float) -> str:
     """Linearly interpolated ``p``-quantile of an ascending array of length ``n``.
 
