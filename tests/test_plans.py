@@ -64,3 +64,23 @@ def test_series_stage_needs_one_shuffle_of_monthly_rows(spark, sf_dir):
     text = final_plan(jobs.shape_output(spark, sf_dir, as_of_month=202701))
     assert "ObjectHashAggregate" in text
     assert "Window" not in text
+
+
+def count_jobs(spark, df) -> int:
+    sc = spark.sparkContext
+    group = f"count-{id(df)}"
+    sc.setJobGroup(group, "job count")
+    try:
+        df.write.format("noop").mode("overwrite").save()
+    finally:
+        sc.setLocalProperty("spark.jobGroup.id", None)
+    return len(sc.statusTracker().getJobIdsForGroup(group))
+
+
+def test_job_count_does_not_grow_with_series(spark, data_dir):
+    small = jobs.shape_output(spark, f"{data_dir}/sf0.001", as_of_month=202701)
+    large = jobs.shape_output(spark, f"{data_dir}/sf0.1", as_of_month=202701)
+    small_series = jobs.route_series(spark, f"{data_dir}/sf0.001", as_of_month=202701).count()
+    large_series = jobs.route_series(spark, f"{data_dir}/sf0.1", as_of_month=202701).count()
+    assert large_series > 5 * small_series
+    assert count_jobs(spark, large) <= count_jobs(spark, small) + 2
