@@ -113,8 +113,11 @@ def unit_monthly_spend(unit_costs: DataFrame, hierarchy: DataFrame, units: DataF
 def total_monthly_spend(unit_costs: DataFrame, units: DataFrame) -> DataFrame:
     """Monthly spend of each total unit: all of the provider's costs of the month.
 
-    The per-month totals hold one row per provider and calendar month, so
-    they are broadcast to the total units; each total unit gets every month.
+    The per-month totals hold one row per (provider, month): at most the
+    number of requested providers times the months of the billing range
+    (twelve a year), whatever the number of cost lines. That bound is why
+    they, and not the unit side, are broadcast; each total unit gets every
+    month of its provider, which is a product by definition.
     """
     per_month = unit_costs.groupBy("csp", "month").agg(F.sum("cost").alias("cost"))
     totals = all_bu_units(units)
