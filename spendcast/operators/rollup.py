@@ -79,22 +79,30 @@ def attribute_to_total(lines: DataFrame, units: DataFrame) -> DataFrame:
     )
 
 
-def costs_by_unit_month(lines: DataFrame) -> DataFrame:
+def costs_by_unit_month(lines: DataFrame, extra_keys: tuple[str, ...] = ()) -> DataFrame:
     """Partial sums per (provider, unit, month): the only pass over the lines."""
-    return lines.groupBy("csp", "business_unit_id", "month").agg(F.sum("cost").alias("cost"))
+    return lines.groupBy("csp", "business_unit_id", *extra_keys, "month").agg(
+        F.sum("cost").alias("cost")
+    )
 
 
-def _to_monthly(df: DataFrame, id_col: str) -> DataFrame:
+def _to_monthly(df: DataFrame, id_col: str, extra_keys: tuple[str, ...] = ()) -> DataFrame:
     return df.select(
         "csp",
         F.col(id_col).alias("bu_id"),
         "business_unit_name",
+        *extra_keys,
         parse_yyyymm("month").alias("month"),
         F.col("cost").cast("double").alias("monthly_spent"),
     )
 
 
-def unit_monthly_spend(unit_costs: DataFrame, hierarchy: DataFrame, units: DataFrame) -> DataFrame:
+def unit_monthly_spend(
+    unit_costs: DataFrame,
+    hierarchy: DataFrame,
+    units: DataFrame,
+    extra_keys: tuple[str, ...] = (),
+) -> DataFrame:
     """Monthly spend of every allocated root, from per-unit partial sums."""
     pairs = root_pairs(hierarchy, units).where(F.col("bu_id").isNotNull())
     allocated = allocated_units(units).withColumnRenamed("bu_id", "_alloc_id")
@@ -104,24 +112,30 @@ def unit_monthly_spend(unit_costs: DataFrame, hierarchy: DataFrame, units: DataF
     attributed = unit_costs.join(
         pairs, unit_costs["business_unit_id"].eqNullSafe(pairs["bu_id"]), "inner"
     ).join(allocated, F.col("root_bu_id") == F.col("_alloc_id"), "inner")
-    summed = attributed.groupBy("csp", "root_bu_id", "business_unit_name", "month").agg(
-        F.sum("cost").alias("cost")
-    )
-    return _to_monthly(summed, "root_bu_id")
+    summed = attributed.groupBy(
+        "csp", "root_bu_id", "business_unit_name", *extra_keys, "month"
+    ).agg(F.sum("cost").alias("cost"))
+    return _to_monthly(summed, "root_bu_id", extra_keys)
 
 
-def total_monthly_spend(unit_costs: DataFrame, units: DataFrame) -> DataFrame:
+def total_monthly_spend(
+    unit_costs: DataFrame, units: DataFrame, extra_keys: tuple[str, ...] = ()
+) -> DataFrame:
     """Monthly spend of each total unit: all of the provider's costs of the month.
 
-    The per-month totals hold one row per (provider, month): at most the
-    number of requested providers times the months of the billing range
-    (twelve a year), whatever the number of cost lines. That bound is why
-    they, and not the unit side, are broadcast; each total unit gets every
-    month of its provider, which is a product by definition.
+    Without extra keys the per-month totals hold one row per (provider,
+    month): at most the number of requested providers times the months of
+    the billing range (twelve a year), whatever the number of cost lines.
+    That bound is why they, and not the unit side, are broadcast; each total
+    unit gets every month of its provider, which is a product by definition.
+    With extra keys the sizes are left to adaptive execution.
     """
-    per_month = unit_costs.groupBy("csp", "month").agg(F.sum("cost").alias("cost"))
+    per_month = unit_costs.groupBy("csp", *extra_keys, "month").agg(
+        F.sum("cost").alias("cost")
+    )
     totals = all_bu_units(units)
-    return _to_monthly(totals.crossJoin(F.broadcast(per_month)), "bu_id")
+    side = per_month if extra_keys else F.broadcast(per_month)
+    return _to_monthly(totals.crossJoin(side), "bu_id", extra_keys)
 
 
 def monthly_spend_from_partials(
@@ -144,6 +158,31 @@ def monthly_spend_from_lines(
     return monthly_spend_from_partials(costs_by_unit_month(lines), hierarchy, units)
 
 
+def monthly_spend_by_service(
+    chargeback: DataFrame,
+    hierarchy: DataFrame,
+    units: DataFrame,
+    providers: Iterable[str],
+    as_of_month: int,
+) -> DataFrame:
+    """The roll-up split by service family: one row per (csp, bu_id, service, month).
+
+    The same attribution as ``monthly_spend``; summed over services it gives
+    the monthly spend of each unit, so owners can see which service moved.
+    """
+    lines = provider_lines(
+        chargeback.select("csp", "business_unit_id", "month", "cost", "service"),
+        providers,
+        as_of_month,
+    )
+    partial = costs_by_unit_month(lines, ("service",))
+    unit = unit_monthly_spend(partial, hierarchy, units, ("service",))
+    total = total_monthly_spend(partial, units, ("service",))
+    return unit.unionByName(total).select(
+        "csp", "bu_id", "business_unit_name", "service", "month", "monthly_spent"
+    )
+
+
 def monthly_spend(
     chargeback: DataFrame,
     hierarchy: DataFrame,

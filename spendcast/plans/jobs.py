@@ -157,6 +157,15 @@ def monthly_spend_all_providers(
     return run_for(spark, root, as_of_month=as_of_month, providers=DEFAULT_PROVIDERS).monthly
 
 
+def monthly_spend_by_service(
+    spark: SparkSession, root: str, provider: str = "AWS", as_of_month: int | None = None
+) -> DataFrame:
+    t = read_folder(spark, root)
+    return rollup.monthly_spend_by_service(
+        t.chargeback, t.bu_hierarchy, t.business_units, (provider,), _as_of(as_of_month)
+    )
+
+
 def ordered_series(
     spark: SparkSession, root: str, provider: str = "AWS", as_of_month: int | None = None
 ) -> DataFrame:

@@ -169,3 +169,23 @@ def test_accuracy_by_method_sums_backtest(spark, sf_dir):
         sum(r["abs_error"] for r in errors)
     )
     assert {r["method"] for r in summary} <= {"linear", "zero", "holt", "holt_log"}
+
+
+def test_service_split_adds_up_to_monthly_spend(spark, sf_dir, run):
+    split = jobs.monthly_spend_by_service(spark, sf_dir, "AWS", AS_OF).collect()
+    totals = {}
+    for r in split:
+        key = (r["bu_id"], r["month"])
+        value = r["monthly_spent"]
+        previous = totals.get(key)
+        if value is None:
+            totals[key] = previous
+        else:
+            totals[key] = value if previous is None else previous + value
+    monthly = {(r["bu_id"], r["month"]): r["monthly_spent"] for r in run.monthly.collect()}
+    assert totals.keys() == monthly.keys()
+    for key, value in monthly.items():
+        if value is None:
+            assert totals[key] is None
+        else:
+            assert totals[key] == pytest.approx(value, abs=1e-6)
