@@ -5,13 +5,17 @@ with the declared schema and keeps its progress in a checkpoint folder, so
 it can be stopped and restarted any number of times without losing or
 repeating a line.
 
-The roll-up keeps sums per (provider, unit, month) as streaming state, with
-no watermark: a line updates its month however late it arrives, and the
-state holds one row per key, bounded by providers x units x months rather
-than by the number of lines. After every micro-batch the whole state feeds
-the batch roll-up (and, for the refresh, the forecast), whose result
-replaces the published output; a replayed batch writes the same output
-again, so each batch takes effect exactly once.
+Both keep sums per (provider, unit, month) as streaming state, with no
+watermark: a line updates its month however late it arrives, and the state
+holds one row per key, bounded by providers x units x months rather than by
+the number of lines.
+
+The roll-up stream emits only the keys a micro-batch changed and rewrites
+only the months they belong to. The forecast refresh needs whole series,
+and the open months touch nearly every series, so it takes the whole state
+each batch and republishes the providers with spend. Outputs are replaced
+by key or by partition, so a replayed batch writes the same output again
+and each batch takes effect exactly once.
 """
 
 from __future__ import annotations
@@ -20,10 +24,22 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import (
+    DecimalType,
+    IntegerType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+)
 
 from spendcast.config import DEFAULT_PROVIDERS, ForecastConfig
 from spendcast.operators.filters import provider_lines
-from spendcast.operators.rollup import costs_by_unit_month, monthly_spend_from_partials
+from spendcast.operators.rollup import (
+    MONTHLY_COLUMNS,
+    costs_by_unit_month,
+    monthly_spend_from_partials,
+)
 from spendcast.plans.forecast import SpendForecast, guarded_output
 from spendcast.sources import forecast_table, schemas
 from spendcast.sources.tables import SpendTables
@@ -85,6 +101,49 @@ def _partials(
     return costs_by_unit_month(provider_lines(lines, providers, as_of_month))
 
 
+PARTIALS = StructType(
+    [
+        StructField("csp", StringType()),
+        StructField("business_unit_id", LongType()),
+        StructField("month", IntegerType()),
+        StructField("cost", DecimalType(38, 2)),
+    ]
+)
+
+
+def _merge_partials(changed: DataFrame, partials_dir: str) -> DataFrame:
+    """Replace the stored sums of the changed keys and return the affected months.
+
+    ``changed`` holds the new totals of the keys a micro-batch touched. The
+    stored sums of the affected (provider, month) partitions are merged with
+    them, checkpointed to cut the lineage to the files about to be replaced,
+    and written back over those partitions only. The result is every sum of
+    the affected months, which is all the roll-up of those months needs.
+    """
+    spark = changed.sparkSession
+    affected = changed.select("csp", "month").distinct()
+    stored = spark.read.schema(PARTIALS).parquet(partials_dir).join(
+        affected, ["csp", "month"], "left_semi"
+    )
+    same_key = (
+        stored["csp"].eqNullSafe(changed["csp"])
+        & stored["business_unit_id"].eqNullSafe(changed["business_unit_id"])
+        & stored["month"].eqNullSafe(changed["month"])
+    )
+    merged = (
+        stored.join(changed, same_key, "left_anti")
+        .unionByName(changed.select(*PARTIALS.fieldNames()))
+        .checkpoint()
+    )
+    (
+        merged.write.option("partitionOverwriteMode", "dynamic")
+        .partitionBy("csp", "month")
+        .mode("overwrite")
+        .parquet(partials_dir)
+    )
+    return merged
+
+
 def monthly_spend_stream(
     spark: SparkSession,
     source_dir: str,
@@ -98,16 +157,36 @@ def monthly_spend_stream(
 ) -> StreamingQuery:
     """Keep the roll-up of every provider current at ``result_dir``.
 
-    ``tables`` supplies the static unit dimension and hierarchy.
+    ``tables`` supplies the static unit dimension and hierarchy. The result
+    is partitioned by provider and month; a micro-batch rewrites only the
+    months its lines touched, late months included. The job keeps its sums
+    per (provider, unit, month) in the hidden ``_partials`` folder of
+    ``result_dir``, which readers of the result skip.
     """
+    partials_dir = f"{result_dir.rstrip('/')}/_partials"
+    spark.createDataFrame([], PARTIALS).write.mode("append").parquet(partials_dir)
 
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        monthly = monthly_spend_from_partials(batch, tables.bu_hierarchy, tables.business_units)
-        monthly.write.mode("overwrite").parquet(result_dir)
+    def publish(changed: DataFrame, batch_id: int) -> None:
+        changed = changed.persist()
+        try:
+            if changed.isEmpty():
+                return
+            merged = _merge_partials(changed, partials_dir)
+            monthly = monthly_spend_from_partials(
+                merged, tables.bu_hierarchy, tables.business_units
+            )
+            (
+                monthly.write.option("partitionOverwriteMode", "dynamic")
+                .partitionBy("csp", "month")
+                .mode("overwrite")
+                .parquet(result_dir)
+            )
+        finally:
+            changed.unpersist()
 
     return (
         _partials(spark, source_dir, providers, as_of_month, max_files_per_trigger)
-        .writeStream.outputMode("complete")
+        .writeStream.outputMode("update")
         .foreachBatch(publish)
         .option("checkpointLocation", checkpoint_dir)
         .trigger(**_trigger(trigger))
@@ -115,6 +194,11 @@ def monthly_spend_stream(
     )
 
 
+def read_monthly_result(spark: SparkSession, result_dir: str) -> DataFrame:
+    """The roll-up kept by ``monthly_spend_stream``, in its usual column order."""
+    return spark.read.parquet(result_dir).select(*MONTHLY_COLUMNS)
+
+
 def forecast_refresh_stream(
     spark: SparkSession,
     source_dir: str,

@@ -47,9 +47,8 @@ def test_streaming_rollup_equals_batch(spark, scratch):
     )
     batch_tables = tables(spark, every_line(), UNITS, HIERARCHY)
     batch = SpendForecast(batch_tables, 202404, ["AWS", "GCP"]).monthly
-    assert Counter(map(tuple, spark.read.parquet(result).select(*batch.columns).collect())) == Counter(
-        map(tuple, batch.collect())
-    )
+    streamed = streaming.read_monthly_result(spark, result)
+    assert Counter(map(tuple, streamed.collect())) == Counter(map(tuple, batch.collect()))
 
 
 def test_streaming_refresh_equals_batch_publish(spark, scratch):
