@@ -51,11 +51,6 @@ class SpendForecast:
         self.config = config or ForecastConfig()
         self._unit_costs = unit_costs
 
-    def with_config(self, config: ForecastConfig) -> "SpendForecast":
-        return SpendForecast(
-            self.tables, self.as_of_month, self.providers, config, self._unit_costs
-        )
-
     @classmethod
     def from_partials(
         cls,

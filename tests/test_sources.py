@@ -34,3 +34,13 @@ def test_cost_lines_keep_every_row_as_stored(spark, data_dir):
     assert t.chargeback.schema == schemas.CHARGEBACK
     padded = t.chargeback.where("csp <> trim(csp)").count()
     assert padded == stored.where("csp <> trim(csp)").count() > 0
+
+
+def test_recommended_settings_scale_with_cores():
+    from spendcast.session import recommended_conf
+
+    small, large = recommended_conf(2), recommended_conf(4000)
+    assert small["spark.sql.adaptive.enabled"] == "true"
+    assert small["spark.sql.adaptive.skewJoin.enabled"] == "true"
+    assert int(small["spark.sql.shuffle.partitions"]) == 8
+    assert int(large["spark.sql.shuffle.partitions"]) == 12000
