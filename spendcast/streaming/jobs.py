@@ -10,12 +10,13 @@ watermark: a line updates its month however late it arrives, and the state
 holds one row per key, bounded by providers x units x months rather than by
 the number of lines.
 
-The roll-up stream emits only the keys a micro-batch changed and rewrites
-only the months they belong to. The forecast refresh needs whole series,
-and the open months touch nearly every series, so it takes the whole state
-each batch and republishes the providers with spend. Outputs are replaced
-by key or by partition, so a replayed batch writes the same output again
-and each batch takes effect exactly once.
+Each micro-batch sees only the keys it changed. It merges their new sums
+into a partials table partitioned by (provider, month); the roll-up stream
+then rewrites only the months those keys belong to, and the forecast
+refresh republishes only the providers they belong to, forecasting them
+from all of their stored sums. Outputs are replaced by key or by
+partition, so a replayed batch writes the same output again and each batch
+takes effect exactly once.
 """
 
 from __future__ import annotations
@@ -23,6 +24,7 @@ from __future__ import annotations
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import (
     DecimalType,
@@ -210,29 +212,42 @@ def forecast_refresh_stream(
     config: ForecastConfig | None = None,
     max_files_per_trigger: int | None = None,
     trigger: dict | None = None,
+    partials_dir: str | None = None,
 ) -> StreamingQuery:
-    """Republish the forecasts of the providers with spend after every micro-batch.
+    """Republish the forecasts of the providers a micro-batch touched.
 
-    Rows of other provider values in the table at ``table_path`` stay as
-    stored. A batch before any provider has spend publishes nothing.
+    The changed sums are merged into the partials table at ``partials_dir``
+    (by default ``partials`` inside ``checkpoint_dir``); each touched
+    provider is then forecast from all of its stored sums and its rows in
+    the table at ``table_path`` are replaced. Rows of other provider values
+    stay as stored.
     """
     providers = tuple(providers)
+    partials_dir = partials_dir or f"{checkpoint_dir.rstrip('/')}/partials"
+    spark.createDataFrame([], PARTIALS).write.mode("append").parquet(partials_dir)
 
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
+    def publish(changed: DataFrame, batch_id: int) -> None:
+        changed = changed.persist()
         try:
-            if batch.isEmpty():
+            if changed.isEmpty():
                 return
-            run = SpendForecast.from_partials(batch, tables, as_of_month, providers, config)
-            rows = guarded_output(run)
-            forecast_table.replace_providers(rows, table_path)
-            run.monthly.unpersist()
+            _merge_partials(changed, partials_dir)
+            # At most one row per requested provider.
+            touched = [r["csp"] for r in changed.select("csp").distinct().collect()]
+            sums = spark.read.schema(PARTIALS).parquet(partials_dir).where(
+                F.col("csp").isin(touched)
+            )
+            run = SpendForecast.from_partials(sums, tables, as_of_month, touched, config)
+            try:
+                forecast_table.replace_providers(guarded_output(run), table_path)
+            finally:
+                run.monthly.unpersist()
         finally:
-            batch.unpersist()
+            changed.unpersist()
 
     return (
         _partials(spark, source_dir, providers, as_of_month, max_files_per_trigger)
-        .writeStream.outputMode("complete")
+        .writeStream.outputMode("update")
         .foreachBatch(publish)
         .option("checkpointLocation", checkpoint_dir)
         .trigger(**_trigger(trigger))
