@@ -56,7 +56,7 @@ def test_quantile_matches_numpy(arrays, p):
         assert r["q"] == pytest.approx(float(np.quantile(SERIES[r["id"]], p)), rel=1e-12)
 
 
-def holt_reference(ys, alpha, beta, phi, horizon, start=10):
+def holt_by_hand(ys, alpha, beta, phi, horizon, start=10):
     if len(ys) >= start:
         slope, intercept = np.polyfit(np.arange(1, start + 1, dtype=float), ys[:start], 1)
         level, trend = intercept, slope
@@ -74,7 +74,7 @@ def test_damped_trend_matches_recurrence(arrays):
         "f", damped_trend_forecast("ys", "n", 0.6, 0.5, 0.8, 12)
     )
     for r in out.collect():
-        expected = holt_reference(SERIES[r["id"]], 0.6, 0.5, 0.8, 12)
+        expected = holt_by_hand(SERIES[r["id"]], 0.6, 0.5, 0.8, 12)
         assert r["f"] == pytest.approx(expected, rel=1e-9)
 
 
