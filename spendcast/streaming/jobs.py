@@ -11,7 +11,7 @@ holds one row per key, bounded by providers x units x months rather than by
 the number of lines.
 
 Each micro-batch sees only the keys it changed. It merges their new sums
-into a partials table partitioned by (provider, month); the roll-up stream
+into a partials table partitioned by month; the roll-up stream
 then rewrites only the months those keys belong to, and the forecast
 refresh republishes only the providers they belong to, forecasting them
 from all of their stored sums. Outputs are replaced by key or by
@@ -113,19 +113,36 @@ PARTIALS = StructType(
 )
 
 
+def _write_months(df: DataFrame, path: str) -> None:
+    """Replace the month partitions of ``path`` present in ``df``.
+
+    Rows are first gathered by month, so each month partition is written as
+    one file rather than one file per task. Months, not (provider, month)
+    pairs, keep the number of partitions a backfill touches small; a batch
+    of arriving lines touches the open months of most providers anyway.
+    """
+    (
+        df.repartition("month")
+        .write.option("partitionOverwriteMode", "dynamic")
+        .partitionBy("month")
+        .mode("overwrite")
+        .parquet(path)
+    )
+
+
 def _merge_partials(changed: DataFrame, partials_dir: str) -> DataFrame:
     """Replace the stored sums of the changed keys and return the affected months.
 
     ``changed`` holds the new totals of the keys a micro-batch touched. The
-    stored sums of the affected (provider, month) partitions are merged with
+    stored sums of the affected month partitions are merged with
     them, checkpointed to cut the lineage to the files about to be replaced,
     and written back over those partitions only. The result is every sum of
     the affected months, which is all the roll-up of those months needs.
     """
     spark = changed.sparkSession
-    affected = changed.select("csp", "month").distinct()
+    affected = changed.select("month").distinct()
     stored = spark.read.schema(PARTIALS).parquet(partials_dir).join(
-        affected, ["csp", "month"], "left_semi"
+        affected, ["month"], "left_semi"
     )
     same_key = (
         stored["csp"].eqNullSafe(changed["csp"])
@@ -137,12 +154,7 @@ def _merge_partials(changed: DataFrame, partials_dir: str) -> DataFrame:
         .unionByName(changed.select(*PARTIALS.fieldNames()))
         .checkpoint()
     )
-    (
-        merged.write.option("partitionOverwriteMode", "dynamic")
-        .partitionBy("csp", "month")
-        .mode("overwrite")
-        .parquet(partials_dir)
-    )
+    _write_months(merged, partials_dir)
     return merged
 
 
@@ -160,7 +172,7 @@ def monthly_spend_stream(
     """Keep the roll-up of every provider current at ``result_dir``.
 
     ``tables`` supplies the static unit dimension and hierarchy. The result
-    is partitioned by provider and month; a micro-batch rewrites only the
+    is partitioned by month; a micro-batch rewrites only the
     months its lines touched, late months included. The job keeps its sums
     per (provider, unit, month) in the hidden ``_partials`` folder of
     ``result_dir``, which readers of the result skip.
@@ -177,12 +189,7 @@ def monthly_spend_stream(
             monthly = monthly_spend_from_partials(
                 merged, tables.bu_hierarchy, tables.business_units
             )
-            (
-                monthly.write.option("partitionOverwriteMode", "dynamic")
-                .partitionBy("csp", "month")
-                .mode("overwrite")
-                .parquet(result_dir)
-            )
+            _write_months(monthly, result_dir)
         finally:
             changed.unpersist()
 
