@@ -371,6 +371,13 @@ def spend_forecast_rows(
     return run_for(spark, root, provider, as_of_month).output
 
 
+def spend_forecast_all_providers_rows(
+    spark: SparkSession, root: str, as_of_month: int | None = None
+) -> DataFrame:
+    """The rows a run over every listed provider would publish, without writing them."""
+    return run_for(spark, root, as_of_month=as_of_month, providers=DEFAULT_PROVIDERS).output
+
+
 def spend_forecast_aws_variant_rows(
     spark: SparkSession, root: str, as_of_month: int | None = None
 ) -> DataFrame:

@@ -18,14 +18,17 @@ def _read(name: str) -> str:
 def reference_sql(name: str) -> str:
     """The full text of ``<name>.sql``.
 
-    A file whose first line is ``-- with: <prefix>`` continues the common
-    table expressions of ``<prefix>.sql`` (which may continue another);
-    they are joined here.
+    A file whose first line is ``-- with: <a>, <b>`` continues the common
+    table expressions of ``<a>.sql`` and ``<b>.sql`` in that order (each of
+    which may continue others); they are joined here. This is how one
+    roll-up and one model body serve both the single-provider and the
+    multi-provider queries.
     """
     body = _read(name)
     first, _, rest = body.partition("\n")
     if first.startswith("-- with:"):
-        return reference_sql(first.split(":", 1)[1].strip()) + rest
+        prefixes = [p.strip() for p in first.split(":", 1)[1].split(",")]
+        return "\n".join(reference_sql(p) for p in prefixes) + "\n" + rest
     return body
 
 

@@ -4,12 +4,12 @@ attributed AS (
   SELECT DISTINCT h.bu_id FROM pairs h JOIN allocated u ON h.root_bu_id = u.id
 ),
 marked AS (
-  SELECT l.month, coalesce(l.cost, 0) AS cost, a.bu_id IS NULL AS unattributed
+  SELECT l.csp, l.month, coalesce(l.cost, 0) AS cost, a.bu_id IS NULL AS unattributed
   FROM lines l LEFT JOIN attributed a ON a.bu_id = l.business_unit_id
 )
-SELECT 'AWS' AS csp,
+SELECT csp,
        make_date(CAST(month // 100 AS INTEGER), CAST(month % 100 AS INTEGER), 1) AS month,
        CAST(sum(cost) AS DOUBLE) AS total_cost,
        CAST(coalesce(sum(cost) FILTER (WHERE unattributed), 0) AS DOUBLE) AS unattributed_cost,
        count(*) FILTER (WHERE unattributed) AS unattributed_lines
-FROM marked GROUP BY month
+FROM marked GROUP BY csp, month
