@@ -1,2 +1,3 @@
--- The provider set of multi-provider queries.
-WITH RECURSIVE providers AS (SELECT unnest(['AWS', 'AZURE', 'GCP', 'OCI']) AS p)
\ No newline at end of file
+-- The provider set of multi-provider queries, over every cost line.
+WITH RECURSIVE providers AS (SELECT unnest(['AWS', 'AZURE', 'GCP', 'OCI']) AS p),
+source_lines AS (SELECT * FROM chargeback)
\ No newline at end of file

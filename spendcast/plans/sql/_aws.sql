@@ -1,2 +1,3 @@
--- The provider set of single-provider queries: AWS.
-WITH RECURSIVE providers AS (SELECT 'AWS' AS p)
\ No newline at end of file
+-- The provider set of single-provider queries: AWS, over every cost line.
+WITH RECURSIVE providers AS (SELECT 'AWS' AS p),
+source_lines AS (SELECT * FROM chargeback)
\ No newline at end of file

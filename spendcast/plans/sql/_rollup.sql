@@ -3,7 +3,7 @@ params AS (
   SELECT CAST(strftime(current_date, '%Y%m') AS INTEGER) AS a
 ),
 lines AS (
-  SELECT c.* REPLACE (upper(c.csp) AS csp) FROM chargeback c, params
+  SELECT c.* REPLACE (upper(c.csp) AS csp) FROM source_lines c, params
   WHERE upper(c.csp) IN (SELECT p FROM providers) AND c.month <> params.a
 ),
 pairs AS (
