@@ -2,10 +2,33 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from spendcast.llm import packing, secret_scan, sharding
+from spendcast.llm import packing, quality, secret_scan, sharding, toxicity
 from spendcast.llm.storage import table
+from spendcast.llm.training import held_out
+
+#: Scores from which a document counts as good, and as toxic.
+GOOD, TOXIC = 0.3, 0.5
+
+
+def _scored(documents: DataFrame, score: Column, least: float) -> DataFrame:
+    scores = documents.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), score.alias("score"))
+    return scores.withColumn("predicted", (F.col("score") >= least).cast("int"))
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """The quality of every document, learned from the labelled ones that aren't held out."""
+    documents = table(spark, folder, "documents")
+    model = quality.fit_quality(documents, table(spark, folder, "labels"))
+    return _scored(documents, quality.quality_score(model, F.col("text")), GOOD)
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely every document is toxic, learned from the labelled ones that aren't held out."""
+    documents = table(spark, folder, "documents")
+    network = toxicity.fit_toxicity(documents, table(spark, folder, "labels"))
+    return _scored(documents, toxicity.toxicity_score(network, F.col("text")), TOXIC)
 
 
 def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
