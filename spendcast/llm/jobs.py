@@ -4,12 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from spendcast.llm import packing, quality, secret_scan, sharding, toxicity
+from spendcast.llm import decontamination, packing, quality, secret_scan, sharding, simhash, toxicity
 from spendcast.llm.storage import table
 from spendcast.llm.training import held_out
 
 #: Scores from which a document counts as good, and as toxic.
 GOOD, TOXIC = 0.3, 0.5
+#: Words in a shingle of a fingerprint, and bits in which near duplicates may differ.
+SHINGLE_WORDS, SIMHASH_BITS = 3, 2
 
 
 def _scored(documents: DataFrame, score: Column, least: float) -> DataFrame:
@@ -31,6 +33,17 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     return _scored(documents, toxicity.toxicity_score(network, F.col("text")), TOXIC)
 
 
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """The benchmark items that each document repeats, if any."""
+    return decontamination.find_contamination(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+
+
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The fingerprint of every document and the group of near duplicates that it belongs to."""
+    found = simhash.near_duplicates(table(spark, folder, "documents"), SHINGLE_WORDS, SIMHASH_BITS)
+    return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
 def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
     """Counts and places of the credentials in every document.
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -38,3 +39,20 @@ def words(data: np.ndarray, between: np.ndarray = SPACE) -> tuple[np.ndarray, np
     """Where the words of ``data`` start and end; ``between`` marks the bytes that part words."""
     edges = np.diff(np.concatenate(([True], between[data], [True])).view(np.int8))
     return np.flatnonzero(edges == -1), np.flatnonzero(edges == 1)
+
+
+@lru_cache(maxsize=4)
+def _powers(bits: int) -> tuple[np.ndarray, np.ndarray]:
+    """The powers of an odd number and of its inverse modulo 2**64, ``2**bits`` of each."""
+    base = 0x9E3779B97F4A7C15
+    series = lambda x: np.concatenate(([np.uint64(1)], np.multiply.accumulate(np.full((1 << bits) - 1, x, np.uint64))))
+    return series(base), series(pow(base, -1, 1 << 64))
+
+
+def word_hashes(data: np.ndarray, begin: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each word, from running sums over the bytes."""
+    rising, falling = _powers(max(12, len(data).bit_length()))
+    sums = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum((data + np.uint64(1)) * rising[: len(data)], out=sums[1:])
+    mixed = (sums[end] - sums[begin]) * falling[begin]
+    return (mixed ^ mixed >> np.uint64(32)) * np.uint64(0xD6E8FEB86659FD93)
