@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from spendcast.llm import decontamination, packing, quality, secret_scan, sharding, simhash, toxicity
-from spendcast.llm.storage import table
+from spendcast.llm import decontamination, packing, quality, secret_scan, sharding, simhash, topk, toxicity, warc
+from spendcast.llm.storage import shared_folder, table
 from spendcast.llm.training import held_out
 
 #: Scores from which a document counts as good, and as toxic.
@@ -59,10 +61,9 @@ def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def pieces_with_checksum(pieces: DataFrame) -> DataFrame:
-    return pieces.select(
-        "doc_id", "start", "length", F.crc32("token_ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset",
-        "context", "step_id", "token_ids",
-    )
+    """The pieces with a checksum of their ids after the first three columns."""
+    first = ["doc_id", "start", "length"]
+    return pieces.select(*first, F.crc32("token_ids").alias("ids_crc32"), *(c for c in pieces.columns if c not in first))
 
 
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:
@@ -71,3 +72,16 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     return sharded.select(
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
     )
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Archive all pages in a new folder beside the session's checkpoints, and read every record back through the index."""
+    pages = table(spark, folder, "pages")
+    archive = warc.write_archive(pages, f"{shared_folder(spark)}/archive-{uuid.uuid4().hex}")
+    return warc.read_captures(archive, pages).drop("payload")
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten embeddings with the highest inner product for every hundredth one."""
+    vectors = table(spark, folder, "embeddings").select("vec_id", topk.scaled(F.col("embedding")).alias("vector"))
+    return topk.top_products(vectors, F.col("vec_id") % 100 == 0, 10)

@@ -65,7 +65,7 @@ def _matches(text: Column, kind: Kind) -> Column:
 
 
 def find_secrets(documents: DataFrame, repository: Column, owner: Column) -> tuple[DataFrame, DataFrame]:
-    """The scanned documents (``row``, ``doc_id``) and their candidates, one row each:
+    """The scanned documents (``row``, ``doc_id``, ``text_hash``) and their candidates, one row each:
     ``row``, ``kind``, ``start`` and ``end`` in code points (end exclusive), ``secret``,
     ``repositories`` and ``owners`` that have it, and ``reported``.
 
@@ -75,7 +75,7 @@ def find_secrets(documents: DataFrame, repository: Column, owner: Column) -> tup
     """
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     scanned = kept(documents.select(
-        F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long"),
+        F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long"), F.xxhash64(text).alias("text_hash"),
         repository.cast("string").alias("repository"), owner.cast("string").alias("owner"),
         F.filter(
             F.array(*(F.struct(F.lit(kind.name).alias("kind"), F.lit(kind.least).alias("least"), _matches(text, kind).alias("matches")) for kind in KINDS)),
@@ -95,7 +95,7 @@ def find_secrets(documents: DataFrame, repository: Column, owner: Column) -> tup
     )
     spread = _distinct(candidates, "repository", "repositories").join(_distinct(candidates, "owner", "owners"), "secret_hash")
     reported = F.col("kind").isin([kind.name for kind in ALWAYS]) | (F.col("owners") < EXAMPLE_OWNERS)
-    return scanned.select("row", "doc_id"), candidates.join(spread, "secret_hash").select(
+    return scanned.select("row", "doc_id", "text_hash"), candidates.join(spread, "secret_hash").select(
         "row", "kind", "start", "end", "secret", "repositories", "owners", reported.alias("reported")
     )
 
@@ -125,3 +125,35 @@ def summarise(scanned: DataFrame, candidates: DataFrame) -> DataFrame:
         "doc_id", *(count(kind).alias(f"n_{kind.name}") for kind in ALWAYS),
         F.sha2(_joined(always), 256).alias("base_sha256"), _joined(F.col("all")).alias("spans"),
     )
+
+
+def redact(documents: DataFrame, repository: Column, owner: Column) -> DataFrame:
+    """``documents`` with every reported secret in ``text`` replaced by ``MASK``.
+
+    All rows and columns stay; a null text stays null. Only documents with a hint of a
+    candidate are joined with what was found, so the others' texts aren't shuffled.
+    """
+    scanned, candidates = find_secrets(documents, repository, owner)
+    spans = (
+        candidates.where("reported").join(scanned, "row")
+        .groupBy(F.col("doc_id").alias("found_in"), F.col("text_hash").alias("found_hash"))
+        .agg(F.sort_array(F.collect_set(F.struct((F.col("end") - F.length("secret")).alias("start"), "end"))).alias("found_spans"))
+    )
+    text = F.col("text").cast("string")
+    hinted = F.coalesce(F.greatest(*(text.rlike(kind.hint) for kind in KINDS)), F.lit(False))
+    cut = lambda start, end: F.substring(text, (start + 1).cast("int"), (end - start).cast("int"))
+
+    def add(done: Column, span: Column) -> Column:
+        piece = F.array(cut(done["at"], span["start"]), F.lit(MASK))
+        return F.struct(
+            F.greatest(done["at"], span["end"]).alias("at"),
+            F.when(span["start"] >= done["at"], F.concat(done["pieces"], piece)).otherwise(done["pieces"]).alias("pieces"),
+        )
+
+    start = F.struct(F.lit(0).cast("long").alias("at"), F.array().cast("array<string>").alias("pieces"))
+    joined = F.aggregate("found_spans", start, add, lambda done: F.concat(F.array_join(done["pieces"], ""), cut(done["at"], F.length(text).cast("long"))))
+    masked = documents.where(hinted).join(
+        spans, F.col("doc_id").cast("long").eqNullSafe(F.col("found_in")) & (F.xxhash64(F.encode(text, "UTF-8")) == F.col("found_hash")), "left"
+    )
+    redacted = F.when(F.col("found_spans").isNull(), text).otherwise(joined)
+    return documents.where(~hinted).union(masked.select(*(redacted.alias("text") if c == "text" else F.col(c) for c in documents.columns)))
