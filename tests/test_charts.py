@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from conftest import tables
+from spend_rows import tables
 from spendcast.operators import charts
 
 # Unit 3 has an empty name, unit 4 a name of spaces, unit 99 no unit row.

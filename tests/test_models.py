@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import monthly_frame
+from spend_rows import monthly_frame
 from spendcast.config import ForecastConfig
 from spendcast.operators.models import fit_series
 from spendcast.operators.series import build_series

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import tables
+from spend_rows import tables
 from spendcast.plans.forecast import EmptyRunError, SpendForecast, publish
 from spendcast.sources import forecast_table
 from test_rollup import HIERARCHY, LINES, UNITS

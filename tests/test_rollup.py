@@ -7,7 +7,7 @@ from decimal import Decimal
 
 import pytest
 
-from conftest import tables
+from spend_rows import tables
 from spendcast.operators import rollup
 from spendcast.plans.forecast import EmptyRunError, SpendForecast, guarded_output
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from conftest import tables
+from spend_rows import tables
 from spendcast.plans.forecast import SpendForecast, publish
 from spendcast.plans.status import last_outcomes, read_log, record_run
 from spendcast.sources import forecast_table

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections import Counter
 
-from conftest import tables
+from spend_rows import tables
 from spendcast.plans.forecast import SpendForecast
 from spendcast.sources import forecast_table, schemas
 from spendcast.streaming import jobs as streaming
