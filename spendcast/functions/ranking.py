@@ -5,31 +5,31 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+# Runs of keys that are numbered side by side.
+RUNS = 256
+
 
 def number_by(df: DataFrame, key: str, name: str) -> DataFrame:
     """Add ``name``: 1 for the smallest ``key``, 2 for the next, and so on.
 
-    ``key`` must be unique and not null. Rows are range-partitioned by
-    ``key`` and sorted inside each partition; a row's number is its place in
-    its partition plus the sizes of all earlier partitions. Only the table
-    of partition sizes, one row per partition, is ordered as a whole.
+    ``key`` must be a unique number and not null. Approximate quantiles cut the
+    keys into runs; which run a row belongs to depends on its key alone, so it
+    comes out the same however the rows are partitioned. A row's number is its
+    place in its run plus the sizes of all earlier runs. Only the table of sizes,
+    one row per run, is ordered as a whole.
     """
-    ranged = df.repartitionByRange(key).sortWithinPartitions(key)
-    tagged = ranged.withColumn("_part", F.spark_partition_id()).withColumn(
-        "_row", F.monotonically_increasing_id()
-    )
-    sizes = tagged.groupBy("_part").agg(
-        F.count(F.lit(1)).alias("_size"), F.min("_row").alias("_first_row")
-    )
+    steps = [k / RUNS for k in range(1, RUNS)]
+    cuts = df.agg(F.percentile_approx(key, steps, 10 * RUNS).alias("cuts")).first()["cuts"] or []
+    bounds = F.array(*(F.lit(c) for c in sorted(set(cuts)))).cast("array<bigint>")
+    runs = df.withColumn("_run", F.size(F.filter(bounds, lambda b: b <= F.col(key))))
+    sizes = runs.groupBy("_run").agg(F.count(F.lit(1)).alias("_size"))
     offsets = sizes.select(
-        "_part",
-        "_first_row",
-        (F.sum("_size").over(Window.orderBy("_part")) - F.col("_size")).alias("_offset"),
+        "_run", (F.sum("_size").over(Window.orderBy("_run")) - F.col("_size")).alias("_before")
     )
+    place = F.row_number().over(Window.partitionBy("_run").orderBy(key))
     return (
-        tagged.join(F.broadcast(offsets), "_part")
-        .withColumn(
-            name, (F.col("_offset") + F.col("_row") - F.col("_first_row") + 1).cast("int")
-        )
-        .drop("_part", "_row", "_first_row", "_offset")
+        runs.withColumn("_place", place)
+        .join(F.broadcast(offsets), "_run")  # RUNS rows at most
+        .withColumn(name, (F.col("_before") + F.col("_place")).cast("int"))
+        .drop("_run", "_place", "_before")
     )
