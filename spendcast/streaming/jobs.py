@@ -10,13 +10,13 @@ watermark: a line updates its month however late it arrives, and the state
 holds one row per key, bounded by providers x units x months rather than by
 the number of lines.
 
-Each micro-batch sees only the keys it changed. It merges their new sums
-into a partials table partitioned by month; the roll-up stream
-then rewrites only the months those keys belong to, and the forecast
-refresh republishes only the providers they belong to, forecasting them
-from all of their stored sums. Outputs are replaced by key or by
-partition, so a replayed batch writes the same output again and each batch
-takes effect exactly once.
+Each micro-batch sees only the keys it changed. It appends their new sums, with
+its batch id, to a partials table partitioned by month, and the newest sum of a
+key is the valid one. Stored sums are never overwritten, so a stop at any point
+loses none of them. The roll-up stream then rewrites the months those keys
+belong to, and the forecast refresh republishes the providers they belong to,
+both from stored sums. A replayed batch appends the same sums again and writes
+the same output again, so each batch takes effect exactly once.
 """
 
 from __future__ import annotations
@@ -109,53 +109,40 @@ PARTIALS = StructType(
         StructField("business_unit_id", LongType()),
         StructField("month", IntegerType()),
         StructField("cost", DecimalType(38, 2)),
+        StructField("batch_id", LongType()),
     ]
 )
 
 
-def _write_months(df: DataFrame, path: str) -> None:
-    """Replace the month partitions of ``path`` present in ``df``.
+def _by_month(df: DataFrame, path: str, mode: str) -> None:
+    """Write ``df`` to ``path``, a folder for each month.
 
-    Rows are first gathered by month, so each month partition is written as
-    one file rather than one file per task. Months, not (provider, month)
-    pairs, keep the number of partitions a backfill touches small; a batch
-    of arriving lines touches the open months of most providers anyway.
+    Rows of a month are gathered into few files; adaptive execution splits a
+    month that is too large for one task.
     """
     (
-        df.repartition("month")
+        df.hint("rebalance", F.col("month"))
         .write.option("partitionOverwriteMode", "dynamic")
         .partitionBy("month")
-        .mode("overwrite")
+        .mode(mode)
         .parquet(path)
     )
 
 
-def _merge_partials(changed: DataFrame, partials_dir: str) -> DataFrame:
-    """Replace the stored sums of the changed keys and return the affected months.
+def _add_partials(changed: DataFrame, partials_dir: str, batch_id: int) -> None:
+    """Store the new sums of the keys that a micro-batch touched."""
+    rows = changed.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+    _by_month(rows.select(*PARTIALS.fieldNames()), partials_dir, "append")
 
-    ``changed`` holds the new totals of the keys a micro-batch touched. The
-    stored sums of the affected month partitions are merged with
-    them, checkpointed to cut the lineage to the files about to be replaced,
-    and written back over those partitions only. The result is every sum of
-    the affected months, which is all the roll-up of those months needs.
-    """
-    spark = changed.sparkSession
-    affected = changed.select("month").distinct()
-    stored = spark.read.schema(PARTIALS).parquet(partials_dir).join(
-        affected, ["month"], "left_semi"
-    )
-    same_key = (
-        stored["csp"].eqNullSafe(changed["csp"])
-        & stored["business_unit_id"].eqNullSafe(changed["business_unit_id"])
-        & stored["month"].eqNullSafe(changed["month"])
-    )
-    merged = (
-        stored.join(changed, same_key, "left_anti")
-        .unionByName(changed.select(*PARTIALS.fieldNames()))
-        .checkpoint()
+
+def _read_partials(spark: SparkSession, partials_dir: str, months: list[int] | None = None) -> DataFrame:
+    """The valid sum of every key, or of the keys of some months, whose folders alone are then read."""
+    rows = spark.read.schema(PARTIALS).parquet(partials_dir)
+    if months is not None:
+        rows = rows.where(F.col("month").isin(months))
+    return rows.groupBy("csp", "business_unit_id", "month").agg(
+        F.max_by("cost", "batch_id").alias("cost")
     )
-    _write_months(merged, partials_dir)
-    return merged
 
 
 def monthly_spend_stream(
@@ -174,10 +161,10 @@ def monthly_spend_stream(
     ``tables`` supplies the static unit dimension and hierarchy. The result
     is partitioned by month; a micro-batch rewrites only the
     months its lines touched, late months included. The job keeps its sums
-    per (provider, unit, month) in the hidden ``_partials`` folder of
-    ``result_dir``, which readers of the result skip.
+    per (provider, unit, month) in the ``partials`` folder of
+    ``checkpoint_dir``, as they are part of its progress.
     """
-    partials_dir = f"{result_dir.rstrip('/')}/_partials"
+    partials_dir = f"{checkpoint_dir.rstrip('/')}/partials"
     spark.createDataFrame([], PARTIALS).write.mode("append").parquet(partials_dir)
 
     def publish(changed: DataFrame, batch_id: int) -> None:
@@ -185,11 +172,15 @@ def monthly_spend_stream(
         try:
             if changed.isEmpty():
                 return
-            merged = _merge_partials(changed, partials_dir)
+            _add_partials(changed, partials_dir, batch_id)
+            # At most one row per calendar month.
+            months = [r["month"] for r in changed.select("month").distinct().collect()]
             monthly = monthly_spend_from_partials(
-                merged, tables.bu_hierarchy, tables.business_units
+                _read_partials(spark, partials_dir, months),
+                tables.bu_hierarchy,
+                tables.business_units,
             )
-            _write_months(monthly, result_dir)
+            _by_month(monthly, result_dir, "overwrite")
         finally:
             changed.unpersist()
 
@@ -219,18 +210,16 @@ def forecast_refresh_stream(
     config: ForecastConfig | None = None,
     max_files_per_trigger: int | None = None,
     trigger: dict | None = None,
-    partials_dir: str | None = None,
 ) -> StreamingQuery:
     """Republish the forecasts of the providers a micro-batch touched.
 
-    The changed sums are merged into the partials table at ``partials_dir``
-    (by default ``partials`` inside ``checkpoint_dir``); each touched
+    The changed sums are added to the ``partials`` folder of ``checkpoint_dir``; each touched
     provider is then forecast from all of its stored sums and its rows in
     the table at ``table_path`` are replaced. Rows of other provider values
     stay as stored.
     """
     providers = tuple(providers)
-    partials_dir = partials_dir or f"{checkpoint_dir.rstrip('/')}/partials"
+    partials_dir = f"{checkpoint_dir.rstrip('/')}/partials"
     spark.createDataFrame([], PARTIALS).write.mode("append").parquet(partials_dir)
 
     def publish(changed: DataFrame, batch_id: int) -> None:
@@ -238,12 +227,10 @@ def forecast_refresh_stream(
         try:
             if changed.isEmpty():
                 return
-            _merge_partials(changed, partials_dir)
+            _add_partials(changed, partials_dir, batch_id)
             # At most one row per requested provider.
             touched = [r["csp"] for r in changed.select("csp").distinct().collect()]
-            sums = spark.read.schema(PARTIALS).parquet(partials_dir).where(
-                F.col("csp").isin(touched)
-            )
+            sums = _read_partials(spark, partials_dir).where(F.col("csp").isin(touched))
             run = SpendForecast.from_partials(sums, tables, as_of_month, touched, config)
             try:
                 forecast_table.replace_providers(guarded_output(run), table_path)
