@@ -29,7 +29,7 @@ def round_cents(x: Column) -> Column:
     that should sit exactly on a half cent, but carries float noise, rounds
     the same way on every engine.
     """
-    r = F.rint(F.rint(x * F.lit(1e6)) / F.lit(1e4)) / F.lit(100.0)
+    r = F.rint(F.rint(x * F.lit(1e8)) / F.lit(1e6)) / F.lit(100.0)
     return F.when(r == 0, F.lit(0.0)).otherwise(r)
 
 

@@ -36,14 +36,17 @@ def damping_sums(phi: float, horizon: int) -> list[float]:
 def damped_trend_sql(
     ys: str,
     n: str,
-    alpha: float,
-    beta: float,
-    phi: float,
+    alpha: float | str,
+    beta: float | str,
+    phi: float | str,
     horizon: int,
     start_points: int = 10,
 ) -> str:
-    """SQL of the array of ``horizon`` forecasts of the model fitted to ``ys`` (length ``n``)."""
-    a, b, p = dbl(alpha), dbl(beta), dbl(phi)
+    """SQL of the array of ``horizon`` forecasts of the model fitted to ``ys`` (length ``n``).
+
+    The parameters are numbers, or names of columns that hold them.
+    """
+    a, b, p = (x if isinstance(x, str) else dbl(x) for x in (alpha, beta, phi))
     head = f"slice({ys}, 1, {start_points})"
     reg_slope = slope_sql(head, str(start_points), x0=1)
     reg_intercept = intercept_sql(head, str(start_points), reg_slope, x0=1)
@@ -52,14 +55,20 @@ def damped_trend_sql(
         f"CASE WHEN {n} >= {start_points} THEN {reg_slope} "
         f"ELSE get({ys}, 1) - get({ys}, 0) END"
     )
-    phis = ", ".join(dbl(s) for s in damping_sums(phi, horizon))
+    if isinstance(phi, str):
+        damping = (
+            f"transform(sequence(1, {horizon}), h -> "
+            f"aggregate(sequence(1, h), 0.0D, (acc, k) -> acc + power({phi}, k)))"
+        )
+    else:
+        damping = f"array({', '.join(dbl(s) for s in damping_sums(phi, horizon))})"
     level = f"({a} * y + (1.0D - {a}) * (s.level + {p} * s.trend))"
     trend = f"({b} * ({level} - s.level) + (1.0D - {b}) * {p} * s.trend)"
     return (
         f"aggregate({ys}, "
         f"named_struct('level', CAST({level0} AS DOUBLE), 'trend', CAST({trend0} AS DOUBLE)), "
         f"(s, y) -> named_struct('level', {level}, 'trend', {trend}), "
-        f"s -> transform(array({phis}), k -> s.level + k * s.trend))"
+        f"s -> transform({damping}, k -> s.level + k * s.trend))"
     )
 
 

@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendcast.functions.dates import parse_yyyymm
-from spendcast.functions.joins import broadcast_if_small
 from spendcast.operators.filters import all_bu_units, allocated_units, provider_lines
 
 MONTHLY_COLUMNS = ("csp", "bu_id", "business_unit_name", "month", "monthly_spent")
@@ -48,7 +47,7 @@ def root_pairs(hierarchy: DataFrame, units: DataFrame) -> DataFrame:
 
 def attribute_to_roots(lines: DataFrame, hierarchy: DataFrame, units: DataFrame) -> DataFrame:
     """One row per (line, distinct root above its unit); unmatched lines drop out."""
-    pairs = broadcast_if_small(root_pairs(hierarchy, units))
+    pairs = root_pairs(hierarchy, units)
     return lines.join(pairs, lines["business_unit_id"] == pairs["bu_id"], "inner").select(
         "line_id", "business_unit_id", "root_bu_id", "month", "cost"
     )
@@ -56,9 +55,7 @@ def attribute_to_roots(lines: DataFrame, hierarchy: DataFrame, units: DataFrame)
 
 def name_allocated_roots(attributed: DataFrame, units: DataFrame) -> DataFrame:
     """Attributed lines whose root is an allocated unit, with the root's name."""
-    allocated = broadcast_if_small(
-        allocated_units(units).withColumnRenamed("bu_id", "_alloc_id")
-    )
+    allocated = allocated_units(units).withColumnRenamed("bu_id", "_alloc_id")
     return attributed.join(
         allocated, attributed["root_bu_id"] == allocated["_alloc_id"], "inner"
     ).select("line_id", "business_unit_id", "root_bu_id", "business_unit_name", "month", "cost")
@@ -68,12 +65,8 @@ def attribute_to_total(lines: DataFrame, units: DataFrame) -> DataFrame:
     """Every line once per total unit, whatever its own unit.
 
     This is a product by definition: each total unit receives every line.
-    The total units come from the dimension and are broadcast only after a
-    size check.
     """
-    totals = broadcast_if_small(
-        all_bu_units(units).withColumnRenamed("bu_id", "all_bu_id")
-    )
+    totals = all_bu_units(units).withColumnRenamed("bu_id", "all_bu_id")
     return lines.crossJoin(totals).select(
         "line_id", "all_bu_id", "business_unit_name", "month", "cost"
     )

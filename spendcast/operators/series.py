@@ -9,7 +9,7 @@ expression on one row.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendcast.functions.dates import date_to_ordinal, ordinal_to_date
@@ -18,7 +18,9 @@ from spendcast.functions.numeric import positions
 SERIES_KEYS = ("csp", "bu_id")
 
 
-def build_series(monthly: DataFrame) -> DataFrame:
+def build_series(
+    monthly: DataFrame, cutoff: int | None = None, later_months: int = 12
+) -> DataFrame:
     """Group monthly rows into series.
 
     Columns: ``csp, bu_id, business_unit_name`` (the name on the first
@@ -26,24 +28,32 @@ def build_series(monthly: DataFrame) -> DataFrame:
     last_month`` (dates), ``month_count`` (observed months, before filling),
     ``n`` (dense length), ``raw`` (dense values, 0 for a missing or null
     month) and ``ys`` (``raw`` with negatives raised to 0).
+
+    With a ``cutoff`` (a month ordinal) the series are those that only earlier
+    months would give, and ``later`` holds what was then observed: the values
+    of the ``later_months`` months from the cutoff, negative or missing ones
+    as 0. A backtest thus reads each series once.
     """
+    known = F.lit(True) if cutoff is None else F.col("_ord") < F.lit(cutoff)
+    known_ord = F.when(known, F.col("_ord"))
     grouped = (
         monthly.withColumn("_ord", date_to_ordinal("month"))
         .groupBy(*SERIES_KEYS)
         .agg(
-            F.min_by("business_unit_name", "_ord").alias("business_unit_name"),
-            F.min("_ord").alias("first_ord"),
-            F.max("_ord").alias("last_ord"),
-            F.count(F.lit(1)).alias("month_count"),
+            F.min_by("business_unit_name", known_ord).alias("business_unit_name"),
+            F.min(known_ord).alias("first_ord"),
+            F.max(known_ord).alias("last_ord"),
+            F.count(known_ord).alias("month_count"),
             F.map_from_entries(F.collect_list(F.struct("_ord", "monthly_spent"))).alias("_obs"),
         )
     )
-    raw = F.transform(
-        F.sequence(F.col("first_ord"), F.col("last_ord")),
-        lambda o: F.coalesce(F.try_element_at(F.col("_obs"), o), F.lit(0.0)),
-    )
+    extra = []
+    if cutoff is not None:
+        grouped = grouped.where(F.col("month_count") > 0)
+        extra = [_dense(F.lit(cutoff), F.lit(cutoff + later_months - 1), lowest=0.0).alias("later")]
+    raw = _dense(F.col("first_ord"), F.col("last_ord"))
     return (
-        grouped.withColumn("raw", raw)
+        grouped.select("*", raw.alias("raw"), *extra)
         .drop("_obs")
         .select(
             *SERIES_KEYS,
@@ -56,10 +66,21 @@ def build_series(monthly: DataFrame) -> DataFrame:
             (F.col("last_ord") - F.col("first_ord") + 1).cast("int").alias("n"),
             "raw",
             F.transform("raw", lambda v: F.greatest(v, F.lit(0.0))).alias("ys"),
+            *(["later"] if extra else []),
         )
     )
 
 
+def _dense(first: Column, last: Column, lowest: float | None = None) -> Column:
+    """The observed values from one month to another, 0 for a missing or null one."""
+
+    def value(o: Column) -> Column:
+        seen = F.coalesce(F.try_element_at(F.col("_obs"), o), F.lit(0.0))
+        return seen if lowest is None else F.greatest(seen, F.lit(lowest))
+
+    return F.transform(F.sequence(first, last), value)
+
+
 def explode_values(
     series: DataFrame, values: str, value_name: str, *extra: str, keep=None
 ) -> DataFrame:

@@ -114,31 +114,41 @@ class SpendForecast:
 
 
 def guarded_output(run: SpendForecast) -> DataFrame:
-    """The run's table rows, after checking that the roll-up and the catalog have rows.
+    """The run's table rows, after checking that the roll-up and the catalog can be forecast.
 
-    The roll-up is persisted for the check, so the forecast reuses it
-    instead of reading the cost lines again; a lost block is recomputed from
-    its lineage.
+    Neither may be empty, and a series has one row per month: a unit id that
+    the dimension repeats would give it more. The roll-up is persisted for the
+    checks, so the forecast reuses it instead of reading the cost lines again;
+    a lost block is recomputed from its lineage.
     """
     if run.catalog.isEmpty():
         raise EmptyRunError("the unit catalog is empty")
     run.monthly.persist(StorageLevel.MEMORY_AND_DISK)
-    if run.monthly.isEmpty():
+    try:
+        if run.monthly.isEmpty():
+            raise EmptyRunError(f"no monthly spend for {', '.join(run.providers)}")
+        repeated = run.monthly.groupBy("csp", "bu_id", "month").count().where("count > 1").first()
+        if repeated is not None:
+            raise ValueError(f"business unit {repeated['bu_id']} is repeated in the unit dimension")
+    except Exception:
         run.monthly.unpersist()
-        raise EmptyRunError(f"no monthly spend for {', '.join(run.providers)}")
+        raise
     return run.output
 
 
-def publish(run: SpendForecast, table_path: str) -> DataFrame:
-    """Run the job and replace its providers' rows in the table at ``table_path``.
+def publish(run: SpendForecast, table: str) -> DataFrame:
+    """Run the job and replace its providers' rows in ``table``, a folder or a catalog table.
 
     Fails before writing anything when the roll-up or the catalog is empty.
-    Returns the provider rows as stored after the write.
+    Returns the published rows as stored after the write; a provider without
+    new rows keeps its stored rows, which aren't among them.
     """
     try:
         rows = guarded_output(run)
-        forecast_table.replace_providers(rows, table_path)
+        forecast_table.replace_providers(rows, table)
+        # At most one row per requested provider.
+        published = [r["csp"] for r in run.routed.select("csp").distinct().collect()]
     finally:
         run.monthly.unpersist()
-    stored = forecast_table.read_table(rows.sparkSession, table_path)
-    return stored.where(F.col("csp").isin(list(run.providers)))
+    stored = forecast_table.read_table(rows.sparkSession, table)
+    return stored.where(F.col("csp").isin(published))

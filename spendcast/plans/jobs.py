@@ -1,8 +1,8 @@
 """Ready-to-run queries over a folder of input tables.
 
 Each function takes a Spark session and the folder that holds
-``chargeback.parquet``, ``business_units.parquet``, ``bu_hierarchy.parquet``
-and ``published_forecast.parquet``, and returns a lazy DataFrame. The
+``chargeback.parquet``, ``business_units.parquet``, ``bu_hierarchy.parquet``,
+``published_forecast.parquet`` and ``forecast_runs.parquet``, and returns a lazy DataFrame. The
 provider defaults to AWS and the open month to the current calendar month,
 as a scheduled run would use them; pass both to reproduce a past run.
 """
@@ -15,9 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from spendcast.config import DEFAULT_PROVIDERS, ForecastConfig
 from spendcast.functions.dates import yyyymm_to_ordinal
-from spendcast.operators import charts, filters, rollup, series
+from spendcast.operators import billing, charts, filters, rollup, series
 from spendcast.plans import reports
-from spendcast.plans.forecast import EmptyRunError, SpendForecast
+from spendcast.plans.forecast import EmptyRunError, SpendForecast, guarded_output
 from spendcast.sources.tables import SpendTables, read_folder
 from spendcast.sources.tables import scan_inputs as scan_tables
 
@@ -183,10 +183,7 @@ def require_rows(
 ) -> DataFrame:
     """The monthly roll-up, or an error when it or the unit catalog is empty."""
     run = run_for(spark, root, provider, as_of_month)
-    if run.catalog.isEmpty():
-        raise EmptyRunError("the unit catalog is empty")
-    if run.monthly.isEmpty():
-        raise EmptyRunError(f"no monthly spend for {provider.upper()}")
+    guarded_output(run)
     return run.monthly
 
 
@@ -464,6 +461,34 @@ def forecast_revision_diff(
     return reports.forecast_revision_diff(run, run.tables.published_forecast)
 
 
+def tune_smoothing(
+    spark: SparkSession,
+    root: str,
+    as_of_month: int | None = None,
+    cutoff_months: tuple[int, ...] | None = None,
+) -> DataFrame:
+    """Smoothing settings compared over the last three full years, or other ``cutoff_months``."""
+    run = run_for(spark, root, as_of_month=as_of_month, providers=DEFAULT_PROVIDERS)
+    year = run.as_of_month // 100
+    cutoffs = cutoff_months or tuple((year - k) * 100 + 1 for k in (3, 2, 1))
+    return reports.tune_smoothing(run, cutoffs)
+
+
+def adjusted_actuals(spark: SparkSession, root: str, as_of_month: int | None = None) -> DataFrame:
+    run = run_for(spark, root, as_of_month=as_of_month, providers=DEFAULT_PROVIDERS)
+    return reports.adjusted_actuals(run)
+
+
+def forecast_vs_billed(spark: SparkSession, root: str, as_of_month: int | None = None) -> DataFrame:
+    run = run_for(spark, root, as_of_month=as_of_month, providers=DEFAULT_PROVIDERS)
+    return reports.forecast_vs_billed(run, run.tables.published_forecast)
+
+
+def late_line_impact(spark: SparkSession, root: str) -> DataFrame:
+    t = read_folder(spark, root)
+    return billing.late_line_impact(t.chargeback, t.forecast_runs)
+
+
 # --- the stored forecast and the viewer ---------------------------------------
 
 

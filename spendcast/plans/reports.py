@@ -7,6 +7,9 @@ projection or aggregate on the series rows, not another pass of the job.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,6 +20,7 @@ from spendcast.functions.dates import (
     yyyymm_to_ordinal,
 )
 from spendcast.functions.numeric import positions, round_cents
+from spendcast.functions.smoothing import damped_trend_sql
 from spendcast.operators import rollup
 from spendcast.operators.filters import (
     allocated_units,
@@ -24,8 +28,9 @@ from spendcast.operators.filters import (
     filter_provider,
     provider_key,
 )
+from spendcast.operators.models import add_fences, add_routes, fit_series
 from spendcast.operators.output import actuals_with_forecast, explode_forecast
-from spendcast.operators.series import explode_values, history_class
+from spendcast.operators.series import build_series, explode_values, history_class
 from spendcast.plans.forecast import SpendForecast
 from spendcast.sources.tables import SpendTables
 
@@ -226,7 +231,10 @@ def route_counts(run: SpendForecast) -> DataFrame:
 
 def preview_output(run: SpendForecast, rows: int = 5) -> DataFrame:
     """The first ``rows`` output rows by unit and month, with the total row count."""
-    total = run.output.select(F.count(F.lit(1))).scalar()
+    # Counted from the series' lengths, so the models aren't run for it.
+    total = run.routed.select(
+        F.coalesce(F.sum(F.col("n") + F.lit(run.config.horizon)), F.lit(0)).cast("bigint")
+    ).scalar()
     return (
         run.output.orderBy("fo_business_unit_id", "year_month")
         .limit(rows)
@@ -394,42 +402,24 @@ def forecast_revision_diff(run: SpendForecast, stored: DataFrame) -> DataFrame:
     )
 
 
-def _backtest(run: SpendForecast, cutoff_month: int) -> tuple[SpendForecast, DataFrame]:
-    t = run.tables
-    truncated = SpendForecast(
-        t.with_chargeback(t.chargeback.where(F.col("month") < F.lit(int(cutoff_month)))),
-        run.as_of_month,
-        run.providers,
-        run.config,
-    )
-    last = to_yyyymm_string(ordinal_to_date(F.lit(yyyymm_to_ordinal(run.as_of_month) - 1)))
-    first = to_yyyymm_string(ordinal_to_date(F.lit(yyyymm_to_ordinal(cutoff_month))))
-    forecasts = truncated.output.where(
-        F.col("forecast_flag") & (F.col("year_month") >= first) & (F.col("year_month") <= last)
-    )
-    actual = run.monthly.select(
-        F.col("csp").alias("_csp"),
-        F.col("bu_id").alias("_bu_id"),
-        to_yyyymm_string("month").alias("_ym"),
-        F.greatest(F.col("monthly_spent"), F.lit(0.0)).alias("_actual"),
-    )
-    joined = forecasts.join(
-        actual,
-        (F.col("csp") == F.col("_csp"))
-        & (F.col("fo_business_unit_id") == F.col("_bu_id"))
-        & (F.col("year_month") == F.col("_ym")),
-        "left",
-    )
-    value = F.coalesce(F.col("_actual"), F.lit(0.0))
-    errors = joined.select(
+def _backtest(run: SpendForecast, cutoff_month: int) -> DataFrame:
+    """Forecast and observed spend of the months from the cutoff up to the open month."""
+    cutoff, open_ord = yyyymm_to_ordinal(cutoff_month), yyyymm_to_ordinal(run.as_of_month)
+    series = build_series(run.monthly, cutoff, max(open_ord - cutoff, 1))
+    ids = run.catalog.select(F.col("bu_id").alias("_cat_id"))
+    routed = fit_series(series, run.config).join(ids, F.col("bu_id") == F.col("_cat_id"), "left_semi")
+    at = F.col("last_ord") + F.col("_pos") + 1
+    rows = routed.select(
+        "csp", "bu_id", "method", "last_ord", "later", positions("forecast_values").alias("_pos", "_spend")
+    ).where((at >= cutoff) & (at < open_ord))
+    return rows.select(
         "csp",
-        "fo_business_unit_id",
-        "year_month",
-        F.col("spend").alias("forecast"),
-        value.alias("actual"),
-        F.abs(F.col("spend") - value).alias("abs_error"),
-    )
-    return truncated, errors
+        F.col("bu_id").alias("fo_business_unit_id"),
+        "method",
+        to_yyyymm_string(ordinal_to_date(at)).alias("year_month"),
+        round_cents(F.col("_spend")).alias("forecast"),
+        F.get("later", at - cutoff).alias("actual"),
+    ).withColumn("abs_error", F.abs(F.col("forecast") - F.col("actual")))
 
 
 def backtest_forecast_error(run: SpendForecast, cutoff_month: int) -> DataFrame:
@@ -439,7 +429,7 @@ def backtest_forecast_error(run: SpendForecast, cutoff_month: int) -> DataFrame:
     open month with the cleaned spend (negative months as 0, missing as 0)
     of the full roll-up.
     """
-    return _backtest(run, cutoff_month)[1].drop("csp")
+    return _backtest(run, cutoff_month).drop("csp", "method")
 
 
 def forecast_accuracy_by_method(run: SpendForecast, cutoff_month: int) -> DataFrame:
@@ -449,16 +439,7 @@ def forecast_accuracy_by_method(run: SpendForecast, cutoff_month: int) -> DataFr
     (null when no spend was observed); ``mean_abs_error`` is per forecast
     month. Tells which route's forecasts miss most, and by how much.
     """
-    truncated, errors = _backtest(run, cutoff_month)
-    methods = truncated.routed.select(
-        F.col("csp").alias("_csp"), F.col("bu_id").alias("_bu_id"), "method"
-    )
-    tagged = errors.join(
-        methods,
-        (F.col("csp") == F.col("_csp")) & (F.col("fo_business_unit_id") == F.col("_bu_id")),
-        "inner",
-    )
-    return tagged.groupBy("csp", "method").agg(
+    return _backtest(run, cutoff_month).groupBy("csp", "method").agg(
         F.count_distinct("fo_business_unit_id").alias("series"),
         F.count(F.lit(1)).alias("forecast_months"),
         F.sum("forecast").alias("forecast_total"),
@@ -468,6 +449,98 @@ def forecast_accuracy_by_method(run: SpendForecast, cutoff_month: int) -> DataFr
     )
 
 
+# The settings that ``tune_smoothing`` tries.
+ALPHAS, BETAS, PHIS = (0.2, 0.4, 0.6, 0.8), (0.1, 0.3, 0.5, 0.7), (0.8, 0.9, 0.98)
+
+
+def tune_smoothing(run: SpendForecast, cutoff_months: Iterable[int]) -> DataFrame:
+    """How well each smoothing setting would have forecast each provider's long series.
+
+    Every series is refitted as of each cutoff, under every combination of
+    ``ALPHAS``, ``BETAS`` and ``PHIS``, and its forecasts for the twelve months
+    from the cutoff are compared with what was then observed. The settings are
+    rows beside each series, so all fits run in parallel.
+    """
+    settings = F.array(*(
+        F.struct(F.lit(a).alias("alpha"), F.lit(b).alias("beta"), F.lit(p).alias("phi"))
+        for a in ALPHAS for b in BETAS for p in PHIS
+    ))
+    cfg, compared = run.config, []
+    for month in cutoff_months:
+        cutoff = yyyymm_to_ordinal(month)
+        series = add_fences(add_routes(build_series(run.monthly, cutoff), cfg), cfg)
+        fits = series.where("holt_route").select(
+            "csp", "n", "last_ord", "ws", "later", F.explode(settings).alias("s")
+        ).select("csp", "n", "last_ord", "ws", "later", "s.*")
+        forecast = F.expr(damped_trend_sql(
+            "ws", "n", "alpha", "beta", "phi", cfg.horizon, cfg.regression_start_points
+        ))
+        rows = fits.select(
+            "csp", "alpha", "beta", "phi", "last_ord", "later", positions(forecast).alias("_pos", "_spend")
+        )
+        at = F.col("last_ord") + F.col("_pos") + 1 - F.lit(cutoff)
+        compared.append(rows.where(at >= 0).select(
+            "csp", "alpha", "beta", "phi", F.col("_spend").alias("forecast"), F.get("later", at).alias("actual")
+        ))
+    return reduce(DataFrame.unionByName, compared).groupBy("csp", "alpha", "beta", "phi").agg(
+        F.count(F.lit(1)).alias("forecasts"),
+        F.sum(F.abs(F.col("forecast") - F.col("actual"))).alias("abs_error"),
+        F.sum("actual").alias("actual_total"),
+    ).withColumn("wape", F.col("abs_error") / F.nullif(F.col("actual_total"), F.lit(0.0)))
+
+
+def adjusted_actuals(run: SpendForecast) -> DataFrame:
+    """Every unit month whose published actual differs from the bill, and why.
+
+    Negative months (``credit``) are published as 0, and values outside a long
+    series' fences are pulled in (``spike``, ``dip``).
+    """
+    months = run.fitted.select(
+        "csp", "bu_id", "business_unit_name", "first_ord",
+        positions(F.arrays_zip("raw", "actual_values")).alias("_pos", "_month"),
+    ).select(
+        "csp", "bu_id", "business_unit_name",
+        ordinal_to_date(F.col("first_ord") + F.col("_pos")).alias("month"),
+        F.col("_month.raw").alias("billed"), F.col("_month.actual_values").alias("published"),
+    )
+    reason = (
+        F.when(F.col("billed") < 0, "credit")
+        .when(F.col("billed") > F.col("published"), "spike")
+        .otherwise("dip")
+    )
+    changed = months.withColumn("adjustment", F.col("published") - F.col("billed"))
+    return changed.where(F.abs("adjustment") > 0.0001).withColumn("reason", reason)
+
+
+def forecast_vs_billed(run: SpendForecast, stored: DataFrame) -> DataFrame:
+    """Stored forecasts of closed months beside what was then billed.
+
+    A forecast counts once per value, whatever the letter case of its provider
+    and however often it is stored. ``variance`` above 0 is an overrun.
+    """
+    forecasts = stored.where(
+        F.col("forecast_flag") & F.col("spend").isNotNull()
+        & (F.col("year_month") < F.lit(str(run.as_of_month))) & provider_key().isin(list(run.providers))
+    ).select(
+        provider_key().alias("csp"), "fo_business_unit_id", "year_month", F.col("spend").alias("forecast")
+    ).distinct()
+    billed = run.monthly.select(
+        F.col("csp").alias("_csp"), F.col("bu_id").alias("_bu_id"), to_yyyymm_string("month").alias("_month"), "monthly_spent"
+    )
+    names = run.tables.business_units.select(F.col("fo_business_unit_id").alias("_unit_id"), "business_unit_name")
+    same = (
+        (F.col("csp") == F.col("_csp")) & (F.col("fo_business_unit_id") == F.col("_bu_id"))
+        & (F.col("year_month") == F.col("_month"))
+    )
+    rows = forecasts.join(billed, same, "left").join(names, F.col("fo_business_unit_id") == F.col("_unit_id"), "left")
+    rows = rows.withColumn("billed", F.coalesce("monthly_spent", F.lit(0.0)))
+    rows = rows.withColumn("variance", round_cents(F.col("billed") - F.col("forecast")))
+    return rows.select(
+        "csp", "fo_business_unit_id", "business_unit_name", "year_month", "forecast", "billed", "variance",
+        F.when(F.col("forecast") > 0, 100 * F.col("variance") / F.col("forecast")).alias("variance_pct"),
+    )
+
+
 # --- line-level steps of the roll-up ------------------------------------------
 
 

@@ -15,8 +15,8 @@ def _read(name: str) -> str:
     return resources.files(__package__).joinpath(f"{name}.sql").read_text(encoding="utf-8")
 
 
-def reference_sql(name: str) -> str:
-    """The full text of ``<name>.sql``.
+def reference_sql(name: str, open_month: int | None = None) -> str:
+    """The full text of ``<name>.sql``, for the given open month (``YYYYMM``) or the clock's.
 
     A file whose first line is ``-- with: <a>, <b>`` continues the common
     table expressions of ``<a>.sql`` and ``<b>.sql`` in that order (each of
@@ -24,6 +24,9 @@ def reference_sql(name: str) -> str:
     roll-up and one model body serve both the single-provider and the
     multi-provider queries.
     """
+    if open_month is not None:
+        day = f"DATE '{open_month // 100}-{open_month % 100:02d}-01'"
+        return reference_sql(name).replace("current_date", day)
     body = _read(name)
     first, _, rest = body.partition("\n")
     if first.startswith("-- with:"):

@@ -1,23 +1,12 @@
 ,
-full_lines AS (
-  SELECT c.* REPLACE (upper(c.csp) AS csp) FROM chargeback c, params
-  WHERE upper(c.csp) IN (SELECT p FROM providers) AND c.month <> params.a
-),
-full_spend AS (
-  SELECT l.csp, h.root_bu_id AS bu_id, l.month AS ym, SUM(l.cost) AS spent
-  FROM full_lines l
-  JOIN pairs h ON l.business_unit_id = h.bu_id
-  JOIN allocated u ON h.root_bu_id = u.id
-  GROUP BY l.csp, h.root_bu_id, l.month
-  UNION ALL
-  SELECT l.csp, t.id AS bu_id, l.month AS ym, SUM(l.cost) AS spent
-  FROM full_lines l CROSS JOIN all_bu t
-  GROUP BY l.csp, t.id, l.month
-),
 observed AS (
-  SELECT csp, bu_id, CAST(ym AS VARCHAR) AS year_month,
-         greatest(CAST(spent AS DOUBLE), 0.0) AS spent
-  FROM full_spend
+  SELECT upper(c.csp) AS csp, o.id AS bu_id, CAST(c.month AS VARCHAR) AS year_month,
+         greatest(CAST(sum(c.cost) AS DOUBLE), 0.0) AS spent
+  FROM chargeback c
+  JOIN params ON c.month <> params.a
+  JOIN series_owners o ON o.members IS NULL OR list_contains(o.members, c.business_unit_id)
+  WHERE upper(c.csp) IN (SELECT p FROM providers)
+  GROUP BY upper(c.csp), o.id, o.members IS NULL, c.month
 ),
 test_window AS (
   SELECT strftime(current_date - INTERVAL 1 YEAR, '%Y%m') AS lo,

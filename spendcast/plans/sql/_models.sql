@@ -123,16 +123,16 @@ stacked_aws AS (
 shaped AS (
   SELECT upper(csp) AS csp, CAST(bu_id AS BIGINT) AS fo_business_unit_id,
          strftime(month, '%Y%m') AS year_month,
-         CASE WHEN round_even(round_even(spend * 1e6, 0) / 1e4, 0) / 100 = 0 THEN 0.0
-              ELSE round_even(round_even(spend * 1e6, 0) / 1e4, 0) / 100 END AS spend,
+         CASE WHEN round_even(round_even(spend * 1e8, 0) / 1e6, 0) / 100 = 0 THEN 0.0
+              ELSE round_even(round_even(spend * 1e8, 0) / 1e6, 0) / 100 END AS spend,
          is_forecast AS forecast_flag
   FROM stacked
 ),
 shaped_aws AS (
   SELECT upper(csp) AS csp, CAST(bu_id AS BIGINT) AS fo_business_unit_id,
          strftime(month, '%Y%m') AS year_month,
-         CASE WHEN round_even(round_even(spend * 1e6, 0) / 1e4, 0) / 100 = 0 THEN 0.0
-              ELSE round_even(round_even(spend * 1e6, 0) / 1e4, 0) / 100 END AS spend,
+         CASE WHEN round_even(round_even(spend * 1e8, 0) / 1e6, 0) / 100 = 0 THEN 0.0
+              ELSE round_even(round_even(spend * 1e8, 0) / 1e6, 0) / 100 END AS spend,
          is_forecast AS forecast_flag
   FROM stacked_aws
 )

@@ -6,36 +6,39 @@ lines AS (
   SELECT c.* REPLACE (upper(c.csp) AS csp) FROM source_lines c, params
   WHERE upper(c.csp) IN (SELECT p FROM providers) AND c.month <> params.a
 ),
-pairs AS (
-  SELECT DISTINCT root_bu_id, bu_id FROM bu_hierarchy
-  WHERE root_bu_id NOT IN (
-    SELECT DISTINCT fo_business_unit_id FROM business_units WHERE is_all_bu = TRUE)
+unit_facts AS (
+  SELECT fo_business_unit_id AS id, business_unit_name AS name,
+         is_all_bu IS TRUE AS is_total, is_unallocated_bu IS FALSE AS is_allocated,
+         coalesce(bool_or(is_all_bu) OVER (), FALSE) AS any_total,
+         coalesce(bool_or(is_all_bu AND fo_business_unit_id IS NULL) OVER (), FALSE) AS nameless_total
+  FROM business_units
 ),
-allocated AS (
-  SELECT fo_business_unit_id AS id, business_unit_name FROM business_units
-  WHERE is_unallocated_bu = FALSE
+-- The member units of every root that is no total, as one list.
+families AS (
+  SELECT root_bu_id AS root, list(DISTINCT bu_id) AS members
+  FROM bu_hierarchy
+  GROUP BY root_bu_id
+  HAVING NOT EXISTS (
+    SELECT 1 FROM unit_facts f
+    WHERE f.nameless_total OR (f.is_total AND f.id = root_bu_id) OR (f.any_total AND root_bu_id IS NULL))
 ),
-all_bu AS (
-  SELECT fo_business_unit_id AS id, business_unit_name FROM business_units
-  WHERE is_all_bu = TRUE
+-- A series per role of a unit: as a total it takes every line (no list), as an allocated root those of its members.
+series_owners AS (
+  SELECT id, name, CAST(NULL AS BIGINT[]) AS members FROM unit_facts WHERE is_total
+  UNION ALL
+  SELECT id, name, members FROM unit_facts JOIN families ON root = id WHERE is_allocated
 ),
-unit_spend AS (
-  SELECT l.csp, h.root_bu_id AS bu_id, u.business_unit_name, l.month AS ym, SUM(l.cost) AS spent
-  FROM lines l
-  JOIN pairs h ON l.business_unit_id = h.bu_id
-  JOIN allocated u ON h.root_bu_id = u.id
-  GROUP BY l.csp, h.root_bu_id, u.business_unit_name, l.month
-),
-total_spend AS (
-  SELECT l.csp, t.id AS bu_id, t.business_unit_name, l.month AS ym, SUM(l.cost) AS spent
-  FROM lines l CROSS JOIN all_bu t
-  GROUP BY l.csp, t.id, t.business_unit_name, l.month
+owned AS (
+  SELECT l.csp, o.id AS bu_id, o.name AS business_unit_name, o.members IS NULL AS as_total,
+         l.month AS ym, l.service, l.spent
+  FROM (SELECT csp, business_unit_id, month, service, sum(cost) AS spent FROM lines GROUP BY ALL) l
+  JOIN series_owners o ON o.members IS NULL OR list_contains(o.members, l.business_unit_id)
 ),
 monthly AS (
-  SELECT csp, bu_id, business_unit_name,
+  SELECT csp, bu_id, business_unit_name, as_total,
          make_date(CAST(ym // 100 AS INTEGER), CAST(ym % 100 AS INTEGER), 1) AS month,
-         CAST(spent AS DOUBLE) AS monthly_spent
-  FROM (SELECT * FROM unit_spend UNION ALL SELECT * FROM total_spend)
+         CAST(sum(spent) AS DOUBLE) AS monthly_spent
+  FROM owned GROUP BY ALL
 ),
 bounds AS (
   SELECT csp, bu_id, arg_min(business_unit_name, month) AS business_unit_name,

@@ -1,19 +1,5 @@
 -- with: _spend
-,
-service_spend AS (
-  SELECT l.csp, h.root_bu_id AS bu_id, u.business_unit_name, l.service, l.month AS ym,
-         SUM(l.cost) AS spent
-  FROM lines l
-  JOIN pairs h ON l.business_unit_id = h.bu_id
-  JOIN allocated u ON h.root_bu_id = u.id
-  GROUP BY l.csp, h.root_bu_id, u.business_unit_name, l.service, l.month
-  UNION ALL
-  SELECT l.csp, t.id AS bu_id, t.business_unit_name, l.service, l.month AS ym,
-         SUM(l.cost) AS spent
-  FROM lines l CROSS JOIN all_bu t
-  GROUP BY l.csp, t.id, t.business_unit_name, l.service, l.month
-)
 SELECT csp, bu_id, business_unit_name, service,
        make_date(CAST(ym // 100 AS INTEGER), CAST(ym % 100 AS INTEGER), 1) AS month,
-       CAST(spent AS DOUBLE) AS monthly_spent
-FROM service_spend
+       CAST(sum(spent) AS DOUBLE) AS monthly_spent
+FROM owned GROUP BY csp, bu_id, business_unit_name, service, as_total, ym

@@ -1,3 +1,3 @@
 -- with: _spend
-SELECT l.line_id, l.business_unit_id, h.root_bu_id, u.business_unit_name, l.month, l.cost
-FROM lines l JOIN pairs h ON l.business_unit_id = h.bu_id JOIN allocated u ON h.root_bu_id = u.id
+SELECT l.line_id, l.business_unit_id, o.id AS root_bu_id, o.name AS business_unit_name, l.month, l.cost
+FROM lines l JOIN series_owners o ON list_contains(o.members, l.business_unit_id)

@@ -1,11 +1,9 @@
 -- with: _spend
 ,
-attributed AS (
-  SELECT DISTINCT h.bu_id FROM pairs h JOIN allocated u ON h.root_bu_id = u.id
-),
 marked AS (
-  SELECT l.csp, l.month, coalesce(l.cost, 0) AS cost, a.bu_id IS NULL AS unattributed
-  FROM lines l LEFT JOIN attributed a ON a.bu_id = l.business_unit_id
+  SELECT l.csp, l.month, coalesce(l.cost, 0) AS cost,
+         NOT EXISTS (SELECT 1 FROM series_owners o WHERE list_contains(o.members, l.business_unit_id)) AS unattributed
+  FROM lines l
 )
 SELECT csp,
        make_date(CAST(month // 100 AS INTEGER), CAST(month % 100 AS INTEGER), 1) AS month,

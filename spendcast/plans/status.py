@@ -61,8 +61,8 @@ def record_run(
         status,
         error,
         rows,
-        started.replace(tzinfo=None),
-        finished.replace(tzinfo=None),
+        started,
+        finished,
     )
     spark.createDataFrame([record], STATUS_LOG).coalesce(1).write.mode("append").parquet(
         log_path

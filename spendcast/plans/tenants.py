@@ -20,9 +20,13 @@ from spendcast.plans.forecast import SpendForecast, publish
 from spendcast.sources.tables import read_database, read_folder
 
 
+class TenantRunsFailed(RuntimeError):
+    """Runs of one or more tenants failed; the message names them."""
+
+
 @dataclass(frozen=True)
 class Tenant:
-    """Where a tenant's inputs and forecast table are.
+    """Where a tenant's inputs and forecast table (a folder or a catalog table) are.
 
     Give either ``database`` (a catalog database with the input tables) or
     ``root`` (a folder of Parquet tables).
@@ -50,16 +54,22 @@ def forecast_tenants(
 ) -> DataFrame:
     """Publish each tenant's forecast into its own table; return all published rows.
 
-    The result has the forecast-table columns after a ``tenant`` column.
-    A tenant whose run fails stops the loop with its error, leaving the
-    tables of tenants already done published and the rest untouched.
+    The result has the forecast-table columns after a ``tenant`` column. A
+    tenant whose run fails keeps its table as it was, and the others still run;
+    then one error names all that failed.
     """
     providers = tuple(providers)
-    published = []
+    published, failed = [], []
     for tenant in tenants:
-        run = SpendForecast(tenant.tables(spark), as_of_month, providers, config)
-        rows = publish(run, tenant.forecast_table)
-        published.append(rows.select(F.lit(tenant.name).alias("tenant"), "*"))
+        try:
+            run = SpendForecast(tenant.tables(spark), as_of_month, providers, config)
+            rows = publish(run, tenant.forecast_table)
+            published.append(rows.select(F.lit(tenant.name).alias("tenant"), "*"))
+        except Exception as error:
+            failed.append((tenant.name, error))
+    if failed:
+        text = "; ".join(f"{name}: {type(error).__name__}: {error}" for name, error in failed)
+        raise TenantRunsFailed(text) from failed[0][1]
     if not published:
         raise ValueError("no tenants given")
     return reduce(DataFrame.unionByName, published)

@@ -1,47 +1,80 @@
-"""The published forecast table: one folder of Parquet files partitioned by provider.
-
-Publishing replaces whole provider partitions with Spark's dynamic partition
-overwrite, so a run touches only the providers it wrote and rows of every
-other provider value stay as stored, copies included. The provider match is
-exact: a stored lower-case ``aws`` partition is not the ``AWS`` partition.
-
-New files are staged in a hidden folder and moved into place when the job
-commits, so a run stopped before the commit leaves the table as it was and
-readers skip the staging folder. A stop during the commit can leave the
-provider partition missing; rerunning the publish repairs it, and applying
-the same rows again gives the same table.
+"""The published forecast table, as a folder of files or a named table of the catalog.
+
+Either way a publish replaces all rows of the providers it has rows for and leaves
+the others as stored, copies included. The provider match is exact: a stored
+lower-case ``aws`` is not ``AWS``.
+
+A folder is partitioned by provider and uses Spark's dynamic partition overwrite.
+New files are staged in a hidden folder and moved into place when the job commits,
+so a run stopped before the commit leaves the table as it was. A stop during the
+commit can leave the provider's partition missing until the run is repeated.
+
+A catalog table is replaced all or nothing: the new contents are written to a new
+folder, and then the table's location is switched to it. Until that one catalog
+change, readers see all old rows. One run at a time may publish into a table.
 """
 
 from __future__ import annotations
 
+import re
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from spendcast.sources.schemas import FORECAST_COLUMNS, FORECAST_TABLE
 
 
-def read_table(spark: SparkSession, path: str) -> DataFrame:
-    """The stored rows, typed as the forecast table."""
-    return spark.read.schema(FORECAST_TABLE).parquet(path).select(*FORECAST_COLUMNS)
+def is_folder(table: str) -> bool:
+    """Whether ``table`` is a folder's path and not a name such as ``finance.forecast``."""
+    return "/" in table
 
 
-def _writer(rows: DataFrame, path: str):
-    return (
-        rows.select(*FORECAST_COLUMNS)
-        .write.option("partitionOverwriteMode", "dynamic")
-        .partitionBy("csp")
-        .mode("overwrite")
-    )
+def read_table(spark: SparkSession, table: str) -> DataFrame:
+    """The stored rows, typed as the forecast table."""
+    if is_folder(table):
+        return spark.read.schema(FORECAST_TABLE).parquet(table).select(*FORECAST_COLUMNS)
+    return spark.read.table(table).select(*FORECAST_COLUMNS)
 
 
-def create_table(rows: DataFrame, path: str) -> None:
-    """Write ``rows`` as a new forecast table at ``path``."""
-    rows.select(*FORECAST_COLUMNS).write.partitionBy("csp").mode("errorifexists").parquet(path)
+def create_table(rows: DataFrame, table: str) -> None:
+    """Write ``rows`` as a new forecast table."""
+    writer = rows.select(*FORECAST_COLUMNS).write.mode("errorifexists")
+    if is_folder(table):
+        writer.partitionBy("csp").parquet(table)
+    else:
+        writer.format("parquet").saveAsTable(table)
 
 
-def replace_providers(rows: DataFrame, path: str) -> None:
+def replace_providers(rows: DataFrame, table: str) -> None:
     """Replace the stored rows of every provider present in ``rows``.
 
     Providers without new rows keep their stored rows; an empty ``rows``
     changes nothing.
     """
-    _writer(rows, path).parquet(path)
+    rows = rows.select(*FORECAST_COLUMNS)
+    if is_folder(table):
+        writer = rows.write.option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy("csp").mode("overwrite").parquet(table)
+    else:
+        _switch(rows, table)
+
+
+def _switch(rows: DataFrame, table: str) -> None:
+    """Write the table anew with ``rows`` in it, and make that its location."""
+    spark = rows.sparkSession
+    about = spark.sql(f"DESCRIBE TABLE EXTENDED {table}").where("col_name = 'Location'").first()
+    folder = re.sub(r"-version-[0-9a-f]{32}$", "", about["data_type"].rstrip("/"))
+    folder = f"{folder}-version-{uuid.uuid4().hex}"
+    new = rows.select(F.col("csp").alias("_csp")).distinct()
+    stored = read_table(spark, table)
+    others = stored.join(new, F.col("csp").eqNullSafe(F.col("_csp")), "left_anti")
+    try:
+        others.unionByName(rows).write.parquet(folder)
+    except Exception:
+        path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+        raise
+    location = folder.replace("'", "\\'")
+    spark.sql(f"ALTER TABLE {table} SET LOCATION '{location}'")
+    spark.catalog.refreshTable(table)

@@ -59,4 +59,16 @@ FORECAST_TABLE = StructType(
     ]
 )
 
+FORECAST_RUNS = StructType(
+    [
+        StructField("run_id", LongType()),
+        StructField("csp", StringType()),
+        StructField("open_month", IntegerType()),
+        StructField("started_at", TimestampType()),
+        StructField("finished_at", TimestampType()),
+        StructField("status", StringType()),
+        StructField("error", StringType()),
+    ]
+)
+
 FORECAST_COLUMNS = tuple(f.name for f in FORECAST_TABLE.fields)

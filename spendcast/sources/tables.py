@@ -66,6 +66,7 @@ TABLE_SCHEMAS = {
     "business_units": schemas.BUSINESS_UNITS,
     "bu_hierarchy": schemas.BU_HIERARCHY,
     "published_forecast": schemas.FORECAST_TABLE,
+    "forecast_runs": schemas.FORECAST_RUNS,
 }
 
 
@@ -83,6 +84,7 @@ class SpendTables:
         business_units: DataFrame | None = None,
         bu_hierarchy: DataFrame | None = None,
         published_forecast: DataFrame | None = None,
+        forecast_runs: DataFrame | None = None,
         *,
         loader: Callable[[str], DataFrame] | None = None,
     ) -> None:
@@ -91,6 +93,7 @@ class SpendTables:
             "business_units": business_units,
             "bu_hierarchy": bu_hierarchy,
             "published_forecast": published_forecast,
+            "forecast_runs": forecast_runs,
         }
         self._loader = loader
 
@@ -118,12 +121,9 @@ class SpendTables:
     def published_forecast(self) -> DataFrame:
         return self._get("published_forecast")
 
-    def with_chargeback(self, chargeback: DataFrame) -> "SpendTables":
-        """The same tables with other cost lines."""
-        return SpendTables(
-            chargeback,
-            loader=self._get,
-        )
+    @property
+    def forecast_runs(self) -> DataFrame:
+        return self._get("forecast_runs")
 
 
 def _read_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
