@@ -45,6 +45,13 @@ def store(folder: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(re.sub(r"^file:/+", "file:///", folder))
 
 
+def _in_key_order(rows: DataFrame, *keys: str) -> DataFrame:
+    """``rows`` in ranges of keys. The rows are small but stand for whole records, so their
+    number of partitions is given and adaptive execution doesn't merge them."""
+    parts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartitionByRange(parts, *keys).sortWithinPartitions(*keys)
+
+
 def capture_key(url: Column, page_id: Column) -> Column:
     """``org,example,www)/path 000000000000002A``: keys of one site sort together.
 
@@ -155,7 +162,7 @@ def write_archive(pages: DataFrame, folder: str, least_bytes: int = 0) -> Archiv
                 out.write(json.dumps(directory).encode())
             yield pa.RecordBatch.from_arrays([pa.array([directory[0][0]]), pa.array([name])], ["first", "name"])
 
-    ordered = captures.repartitionByRange("key", "name", "offset").sortWithinPartitions("key", "name", "offset")
+    ordered = _in_key_order(captures, "key", "name", "offset")
     found = sorted((row["first"].encode(), row["name"]) for row in ordered.mapInArrow(write_index, "first string, name string").collect())
     archive = Archive(folder, [first for first, _ in found], [name for _, name in found])
     with where.open_output_stream(f"{path}/archive.json", compression=None) as out:
@@ -244,7 +251,7 @@ def read_captures(archive: Archive, pages: DataFrame) -> DataFrame:
             yield _batch(rows)
 
     keys = pages.select(capture_key(F.col("url").cast("string"), F.col("page_id").cast("long")).alias("key")).distinct()
-    return keys.repartitionByRange("key").sortWithinPartitions("key").mapInArrow(
+    return _in_key_order(keys, "key").mapInArrow(
         run, "page_id long, payload_bytes long, payload_digest string, record_type string, refers_to long, payload binary"
     )
 
