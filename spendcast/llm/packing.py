@@ -19,6 +19,7 @@ from __future__ import annotations
 
 import base64
 import os
+from array import array
 from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
@@ -152,12 +153,13 @@ def pack_documents(
     folder = tokenizer_folder or os.environ["TOKENIZER_DIR"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = tokenizer(folder).encode_to_numpy
+        encode = tokenizer(folder).encode_ordinary
         packer = Packer(TaskContext.get().partitionId() << 33, context, shortest, step_tokens)
         waiting = 0
         for batch in batches:
             for doc_id, text in zip(batch.column(0), batch.column(1)):
-                ids = np.append(encode(text.as_py() or "", disallowed_special=()), END).astype("<u4")
+                # An array of machine integers is much faster to fill than numpy's from a list.
+                ids = np.frombuffer(array("I", [*encode(text.as_py() or ""), END]), np.uint32).astype("<u4")
                 packer.add(doc_id.as_py(), ids)
                 waiting += ids.nbytes
                 if packer.pieces > POOL_PIECES:
