@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from spendcast.llm import decontamination, packing, quality, secret_scan, simhash
 from spendcast.llm.jobs import GOOD, SHINGLE_WORDS, SIMHASH_BITS, pieces_with_checksum
-from spendcast.llm.storage import shared_folder, table
+from spendcast.llm.storage import measured, shared_folder, table
 
 
 def keep_good(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
@@ -26,13 +26,15 @@ def keep_good(spark: SparkSession, documents: DataFrame, folder: str) -> DataFra
 def keep_first_copies(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near duplicates, and those without an id."""
     found = simhash.near_duplicates(documents, SHINGLE_WORDS, SIMHASH_BITS)
-    return documents.join(found.where("doc_id != component_id").select("doc_id"), "doc_id", "left_anti").select(documents.columns)
+    copies = measured(found.where("doc_id != component_id").select("doc_id"))
+    return documents.join(copies, "doc_id", "left_anti").select(documents.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
     """Drop the documents that repeat a benchmark question."""
     found = decontamination.find_contamination(documents, table(spark, folder, "benchmark"))
-    return documents.join(found.select("doc_id").distinct(), "doc_id", "left_anti").select(documents.columns)
+    leaks = measured(found.select("doc_id").distinct())
+    return documents.join(leaks, "doc_id", "left_anti").select(documents.columns)
 
 
 def mask_secrets(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:

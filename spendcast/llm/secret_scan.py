@@ -19,7 +19,7 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
-from spendcast.llm.storage import kept
+from spendcast.llm.storage import kept, measured
 
 
 class Kind(NamedTuple):
@@ -134,7 +134,7 @@ def redact(documents: DataFrame, repository: Column, owner: Column) -> DataFrame
     candidate are joined with what was found, so the others' texts aren't shuffled.
     """
     scanned, candidates = find_secrets(documents, repository, owner)
-    spans = (
+    spans = measured(
         candidates.where("reported").join(scanned, "row")
         .groupBy(F.col("doc_id").alias("found_in"), F.col("text_hash").alias("found_hash"))
         .agg(F.sort_array(F.collect_set(F.struct((F.col("end") - F.length("secret")).alias("start"), "end"))).alias("found_spans"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -26,6 +27,17 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+def measured(frame: DataFrame) -> DataFrame:
+    """``frame`` written to the shared folder as Parquet and read again.
+
+    The planner then knows its true size, and joins a short list to texts by
+    broadcasting the list instead of shuffling the texts.
+    """
+    path = f"{shared_folder(frame.sparkSession)}/measured-{uuid.uuid4().hex}"
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
 def kept(frame: DataFrame) -> DataFrame:
     """``frame`` written to the shared folder, so that later stages, or a retry
     after a lost executor, read it instead of computing it again."""

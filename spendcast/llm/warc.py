@@ -29,7 +29,7 @@ import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import Column, DataFrame, functions as F
 
-from spendcast.llm.storage import kept
+from spendcast.llm.storage import kept, measured
 
 #: Lines in a compressed block of the index.
 BLOCK_LINES = 1000
@@ -133,7 +133,7 @@ def write_archive(pages: DataFrame, folder: str, least_bytes: int = 0) -> Archiv
     payload = F.encode(F.coalesce(F.col("html").cast("string"), F.lit("")), "UTF-8")
     rows = pages.select(F.col("page_id").cast("long"), F.col("url").cast("string"), payload.alias("payload"))
     rows = rows.withColumn("digest", F.sha1("payload")).withColumn("key", capture_key(F.col("url"), F.col("page_id")))
-    repeated = (
+    repeated = measured(
         rows.where(F.octet_length("payload") >= least_bytes).groupBy("digest")
         .agg(F.max("page_id").alias("original"), F.count("*").alias("n")).where("n > 1").drop("n")
     )
