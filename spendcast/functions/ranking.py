@@ -2,13 +2,22 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # Runs of keys that are numbered side by side.
 RUNS = 256
 
 
+def _run_of(value: Column, cuts: list, before: int = 0) -> Column:
+    """How many of the sorted ``cuts`` aren't above ``value``, by halving."""
+    if not cuts:
+        return F.lit(before)
+    middle = len(cuts) // 2
+    above = _run_of(value, cuts[middle + 1 :], before + middle + 1)
+    return F.when(value >= cuts[middle], above).otherwise(_run_of(value, cuts[:middle], before))
+
+
 def number_by(df: DataFrame, key: str, name: str) -> DataFrame:
     """Add ``name``: 1 for the smallest ``key``, 2 for the next, and so on.
 
@@ -20,8 +29,7 @@ def number_by(df: DataFrame, key: str, name: str) -> DataFrame:
     """
     steps = [k / RUNS for k in range(1, RUNS)]
     cuts = df.agg(F.percentile_approx(key, steps, 10 * RUNS).alias("cuts")).first()["cuts"] or []
-    bounds = F.array(*(F.lit(c) for c in sorted(set(cuts)))).cast("array<bigint>")
-    runs = df.withColumn("_run", F.size(F.filter(bounds, lambda b: b <= F.col(key))))
+    runs = df.withColumn("_run", _run_of(F.col(key), sorted(set(cuts))))
     sizes = runs.groupBy("_run").agg(F.count(F.lit(1)).alias("_size"))
     offsets = sizes.select(
         "_run", (F.sum("_size").over(Window.orderBy("_run")) - F.col("_size")).alias("_before")

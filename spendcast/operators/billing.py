@@ -6,6 +6,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, StructField, StructType
 
 from spendcast.operators.filters import provider_key
 from spendcast.sources.schemas import CHARGEBACK
@@ -38,7 +39,8 @@ def write_clean_lines(lines: DataFrame, folder: str, providers: Iterable[str]) -
 
 def read_clean_lines(spark: SparkSession, folder: str, usable: bool = True) -> DataFrame:
     """The usable or the quarantined lines of a folder written by ``write_clean_lines``."""
-    stored = spark.read.schema(CHARGEBACK.add("usable", "boolean")).parquet(folder)
+    schema = StructType([*CHARGEBACK.fields, StructField("usable", BooleanType())])
+    stored = spark.read.schema(schema).parquet(folder)
     return stored.where(F.col("usable") == F.lit(usable)).drop("usable")
 
 

@@ -50,6 +50,14 @@ def test_chart_index(spark):
     assert rows[13]["title"] == "Sales  (BU ID: 13)"
 
 
+def test_chart_series_order(spark):
+    rows = charts.chart_series(named(spark)).collect()
+    assert [(r["fo_business_unit_id"], r["series"], r["month"].month) for r in rows] == [
+        (3, "Forecast", 1), (4, "Actual", 1), (13, "Actual", 1), (13, "Actual", 2), (13, "Forecast", 3), (13, "Forecast", 4),
+        (99, "Actual", 12), (99, "Actual", 12),
+    ]
+
+
 def test_chart_bounds(spark):
     rows = {r["fo_business_unit_id"]: r for r in charts.chart_bounds(named(spark)).collect()}
     assert rows[13]["forecast_start"] == dt.date(2024, 3, 1)

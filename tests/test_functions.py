@@ -16,7 +16,7 @@ from spendcast.functions.numeric import (
     round_cents,
     sorted_quantile,
 )
-from spendcast.functions.smoothing import damped_trend_forecast
+from spendcast.functions.smoothing import damped_trend_forecast, damped_trend_sql
 
 SERIES = [
     [50.0],
@@ -83,10 +83,21 @@ def test_round_cents(spark):
     df = spark.createDataFrame([(v,) for v in values], "x double")
     got = [r[0] for r in df.select(round_cents(F.col("x"))).collect()]
     for v, g in zip(values, got):
-        assert g == round(round(v * 1e6) / 1e4) / 100 or g == 0.0
+        assert g == round(round(v * 1e8) / 1e6) / 100 or g == 0.0
         assert math.copysign(1.0, g) == 1.0 or g < 0
 
 
+def test_round_cents_near_a_half(spark):
+    df = spark.createDataFrame([(10.00500004,), (10.01499996,), (10.00499996,)], "x double")
+    assert [r[0] for r in df.select(round_cents(F.col("x"))).collect()] == [10.01, 10.01, 10.0]
+
+
+def test_damped_trend_with_settings_from_columns(arrays):
+    df = arrays.where("n >= 2").selectExpr("*", "0.4D AS a", "0.3D AS b", "0.98D AS p")
+    for r in df.select("id", F.expr(damped_trend_sql("ys", "n", "a", "b", "p", 12)).alias("f")).collect():
+        assert r["f"] == pytest.approx(holt_by_hand(SERIES[r["id"]], 0.4, 0.3, 0.98, 12), rel=1e-9)
+
+
 def test_parse_yyyymm(spark):
     ok = spark.createDataFrame([(202401,), (None,), (199912,)], "m int")
     got = [r[0] for r in ok.select(parse_yyyymm("m")).collect()]

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import uuid
+
 import pytest
+from pyspark.sql import functions as F
 
 from spend_rows import tables
 from spendcast.plans.forecast import EmptyRunError, SpendForecast, publish
@@ -20,15 +23,14 @@ STORED = [
 
 
 def stored_rows(spark, path):
-    return sorted(
-        tuple(r) for r in forecast_table.read_table(spark, path).collect()
-    )
+    rows = forecast_table.read_table(spark, path).collect()
+    return sorted((tuple(r) for r in rows), key=str)
 
 
-@pytest.fixture
-def table(spark, scratch):
+@pytest.fixture(params=["folder", "catalog"])
+def table(spark, scratch, request):
     org = tables(spark, LINES, UNITS, HIERARCHY, STORED)
-    path = f"{scratch}/forecast"
+    path = f"{scratch}/forecast" if request.param == "folder" else f"forecast_{uuid.uuid4().hex}"
     forecast_table.create_table(org.published_forecast, path)
     return org, path
 
@@ -40,8 +42,8 @@ def test_publish_replaces_provider_only(spark, table):
     published = publish(run, path)
     assert sorted(tuple(r) for r in published.collect()) == new_rows
     after = stored_rows(spark, path)
-    others = sorted(r for r in STORED if r[0] != "AWS")
-    assert sorted(r for r in after if r[0] != "AWS") == others
+    others = sorted((r for r in STORED if r[0] != "AWS"), key=str)
+    assert [r for r in after if r[0] != "AWS"] == others
     assert sorted(r for r in after if r[0] == "AWS") == new_rows
 
 
@@ -61,6 +63,28 @@ def test_failed_run_leaves_table(spark, table):
     assert stored_rows(spark, path) == before
 
 
+def test_publish_returns_new_rows_only(spark, table):
+    org, path = table
+    published = publish(SpendForecast(org, 202404, ["AWS", "AZURE"]), path)
+    assert {r["csp"] for r in published.collect()} == {"AWS"}
+    assert ("AZURE", 5, "202301", None, True) in stored_rows(spark, path)
+
+
+def test_failed_write_leaves_table_and_raises(spark, table):
+    org, path = table
+    before = stored_rows(spark, path)
+    stop = F.when(F.col("year_month") == "202410", F.raise_error(F.lit("stopped"))).otherwise(F.col("spend"))
+    with pytest.raises(Exception, match="stopped"):
+        forecast_table.replace_providers(SpendForecast(org, 202404).output.withColumn("spend", stop.cast("double")), path)
+    assert stored_rows(spark, path) == before
+
+
+def test_repeated_unit_ids_are_named(spark, scratch):
+    org = tables(spark, LINES, [*UNITS, (2, "Eng again", False, False)], HIERARCHY, STORED)
+    with pytest.raises(ValueError, match="unit 2 is repeated"):
+        publish(SpendForecast(org, 202404), f"{scratch}/none")
+
+
 def test_multi_provider_publish_keeps_providers_without_spend(spark, table):
     org, path = table
     publish(SpendForecast(org, 202404, ["AWS", "AZURE"]), path)

@@ -7,11 +7,11 @@ from collections import Counter
 import pytest
 
 from compare import assert_same_rows
-from spendcast.config import DEFAULT_PROVIDERS
+from spendcast.config import DEFAULT_PROVIDERS, ForecastConfig
 from spendcast.functions.dates import yyyymm_to_ordinal
 from spendcast.plans import jobs, reports
 from spendcast.plans.forecast import SpendForecast
-from spendcast.sources.tables import read_folder
+from spendcast.sources.tables import SpendTables, read_folder
 
 AS_OF = 202701
 
@@ -160,6 +160,23 @@ def test_output_has_consecutive_months_per_series(run, output):
         assert len(months) == series[unit]["n"] + 12
 
 
+def test_tuning_compares_every_setting_on_the_same_months(spark, sf_dir):
+    rows = jobs.tune_smoothing(spark, sf_dir, AS_OF, (202601,)).collect()
+    by_provider = {}
+    for r in rows:
+        by_provider.setdefault(r["csp"], []).append(r)
+    assert all(len(settings) == 48 for settings in by_provider.values())
+    assert all(len({(r["forecasts"], round(r["actual_total"], 4)) for r in settings}) == 1 for settings in by_provider.values())
+    # One setting by the ordinary path: a run that knows earlier lines only.
+    tables = read_folder(spark, sf_dir)
+    actual = {(r["bu_id"], r["month"]): max(0.0, r["monthly_spent"] or 0.0) for r in SpendForecast(tables, AS_OF).monthly.collect()}
+    earlier = SpendTables(tables.chargeback.where("month < 202601"), tables.business_units, tables.bu_hierarchy)
+    run = SpendForecast(earlier, AS_OF, config=ForecastConfig(alpha=0.4, beta=0.7, phi=0.98))
+    errors = [abs(r["forecast"] - actual.get((r["bu_id"], r["month"]), 0.0)) for r in reports.holt_damped(run).collect() if r["month"].year == 2026]
+    one = next(r for r in by_provider["AWS"] if (r["alpha"], r["beta"], r["phi"]) == (0.4, 0.7, 0.98))
+    assert one["forecasts"] == len(errors) and one["abs_error"] == pytest.approx(sum(errors))
+
+
 def test_accuracy_by_method_sums_backtest(spark, sf_dir):
     run = SpendForecast(read_folder(spark, sf_dir), AS_OF, DEFAULT_PROVIDERS)
     summary = reports.forecast_accuracy_by_method(run, 202601).collect()

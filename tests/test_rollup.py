@@ -8,7 +8,8 @@ from decimal import Decimal
 import pytest
 
 from spend_rows import tables
-from spendcast.operators import rollup
+from spendcast.operators import filters, rollup, series
+from spendcast.plans import reports
 from spendcast.plans.forecast import EmptyRunError, SpendForecast, guarded_output
 
 UNITS = [
@@ -119,9 +120,65 @@ def test_exclude_all_bu_roots_without_totals_keeps_all(spark):
     assert rollup.exclude_all_bu_roots(t.bu_hierarchy, t.business_units).count() == 9
 
 
-def test_attribution_of_lines(org):
-    from spendcast.plans import reports
+def test_unit_subsets(org):
+    rows = filters.unit_subsets(org.business_units).collect()
+    assert sorted(map(tuple, rows)) == [
+        ("all_bu", 1, "All"), ("allocated", 1, "All"), ("allocated", 2, "Eng"), ("allocated", 3, "Platform"), ("allocated", 5, "Idle"),
+    ]
+
+
+def test_catalog_with_history(spark):
+    later = [cost(20 + k, "AWS", 3, 202305 + k, 1) for k in range(4)]
+    run = SpendForecast(tables(spark, LINES + later, UNITS, HIERARCHY), 202404)
+    assert sorted(map(tuple, reports.catalog_with_history(run).collect())) == [
+        (1, "All", "TOTAL", True), (2, "Eng", "BU Level", True), (3, "Platform", "BU Level", True), (5, "Idle", "BU Level", False),
+    ]
+
+
+def test_ordered_series_ends_with_a_null_unit(spark):
+    t = tables(spark, LINES, UNITS + [(None, "Ghost total", True, False)], HIERARCHY)
+    rows = reports.ordered_series(SpendForecast(t, 202404)).collect()
+    assert [(r["bu_id"], r["month"].month) for r in rows] == [(1, 1), (1, 3), (None, 1), (None, 3)]
+
+
+def test_series_position(org):
+    rows = series.series_position(SpendForecast(org, 202404).series).where("bu_id = 3").collect()
+    assert sorted((r["position"], r["month"].month, r["monthly_spent"]) for r in rows) == [(0, 1, 30.0), (1, 2, 0.0), (2, 3, 60.0)]
+
 
+def test_unattributed_spend(org):
+    rows = reports.unattributed_spend(SpendForecast(org, 202404)).collect()
+    # In January units 4 (unallocated), 6 (unknown flag) and 99 (unknown) reach no allocated root.
+    assert sorted(tuple(r)[2:] for r in rows) == [(60.0, 0.0, 0), (145.0, 15.0, 3)]
+
+
+def test_providers_to_forecast(org):
+    rows = reports.providers_to_forecast(org.chargeback, 202404).collect()
+    assert sorted(map(tuple, rows)) == [("AWS", 7, 202401, 202403), ("GCP", 1, 202401, 202401)]
+
+
+def test_adjusted_actuals(spark):
+    amounts = [100, 104, -20, 96, 102, 98, 5000, 101]
+    t = tables(spark, [cost(k, "AWS", 3, 202301 + k, a) for k, a in enumerate(amounts)], UNITS, HIERARCHY)
+    rows = {r["month"].month: r for r in reports.adjusted_actuals(SpendForecast(t, 202404)).where("bu_id = 3").collect()}
+    # The quartiles of the cleaned months are 97.5 and 102.5, so the fences are 90 and 110.
+    assert {k: (r["billed"], r["published"], r["reason"]) for k, r in rows.items()} == {3: (-20.0, 90.0, "credit"), 7: (5000.0, 110.0, "spike")}
+
+
+def test_forecast_vs_billed(spark):
+    stored = [
+        ("AWS", 3, "202401", 20.0, True), ("aws", 3, "202401", 20.0, True), ("AWS", 3, "202401", 60.0, True), ("AWS", 99, "202402", 0.0, True),
+        ("AWS", 3, "202403", 20.0, False), ("AWS", 3, "202404", 20.0, True), ("OCI", 3, "202401", 20.0, True), ("AWS", 3, "202403", None, True),
+    ]
+    t = tables(spark, LINES, UNITS, HIERARCHY, stored)
+    rows = reports.forecast_vs_billed(SpendForecast(t, 202404), t.published_forecast).collect()
+    assert sorted(map(tuple, rows)) == [
+        ("AWS", 3, "Platform", "202401", 20.0, 30.0, 10.0, 50.0), ("AWS", 3, "Platform", "202401", 60.0, 30.0, -30.0, -50.0),
+        ("AWS", 99, None, "202402", 0.0, 0.0, 0.0, None),
+    ]
+
+
+def test_attribution_of_lines(org):
     lines = reports.provider_cost_lines(org, "AWS", 202404)
     attributed = rollup.attribute_to_roots(lines, org.bu_hierarchy, org.business_units)
     per_line = {}

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import shutil
 from collections import Counter
 
+import pytest
+
 from spend_rows import tables
 from spendcast.plans.forecast import SpendForecast
 from spendcast.sources import forecast_table, schemas
@@ -51,6 +54,33 @@ def test_streaming_rollup_equals_batch(spark, scratch):
     assert Counter(map(tuple, streamed.collect())) == Counter(map(tuple, batch.collect()))
 
 
+def test_a_stop_between_removing_and_writing_a_month_loses_nothing(spark, scratch, monkeypatch):
+    org = tables(spark, [], UNITS, HIERARCHY)
+    source, result, checkpoint = (f"{scratch}/{name}" for name in ("source", "monthly", "ck"))
+    write, stopped = streaming._by_month, []
+
+    def stop_once(df, path, mode):
+        if path == result and len(spark.read.parquet(source).inputFiles()) == 3 and not stopped:
+            stopped.append(path)
+            for month in df.select("month").distinct().collect():
+                shutil.rmtree(f"{result}/month={month['month']}")
+            raise RuntimeError("stopped")
+        write(df, path, mode)
+
+    monkeypatch.setattr(streaming, "_by_month", stop_once)
+
+    def start():
+        return streaming.monthly_spend_stream(spark, source, org, result, checkpoint, 202404, ["AWS", "GCP"], 1)
+
+    with pytest.raises(Exception, match="stopped"):
+        feed(spark, source, start)
+    start().awaitTermination()
+    assert stopped
+    batch = SpendForecast(tables(spark, every_line(), UNITS, HIERARCHY), 202404, ["AWS", "GCP"]).monthly
+    streamed = streaming.read_monthly_result(spark, result)
+    assert Counter(map(tuple, streamed.collect())) == Counter(map(tuple, batch.collect()))
+
+
 def test_streaming_refresh_equals_batch_publish(spark, scratch):
     stored = [("AWS", 2, "202301", 1.0, False), ("aws", 7, "202302", 2.5, True)]
     org = tables(spark, [], UNITS, HIERARCHY, stored)
