@@ -29,7 +29,7 @@ LEAST_WORDS = 13
 #: The bitmap has two to this power bits.
 FILTER_BITS = 24
 #: Bytes of text that are read at once.
-CHUNK = 1 << 20
+CHUNK = 1 << 18
 
 #: Words that are units when they follow a number.
 UNITS = (
