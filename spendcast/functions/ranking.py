@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # Runs of keys that are numbered side by side.
-RUNS = 256
+RUNS = 64
 
 
 def _run_of(value: Column, cuts: list, before: int = 0) -> Column:
@@ -18,8 +18,8 @@ def _run_of(value: Column, cuts: list, before: int = 0) -> Column:
     return F.when(value >= cuts[middle], above).otherwise(_run_of(value, cuts[:middle], before))
 
 
-def number_by(df: DataFrame, key: str, name: str) -> DataFrame:
-    """Add ``name``: 1 for the smallest ``key``, 2 for the next, and so on.
+def number_by(df: DataFrame, key: str, name: str, total: str) -> DataFrame:
+    """Add ``name``: 1 for the smallest ``key``, 2 for the next, and so on; and ``total``, how many there are.
 
     ``key`` must be a unique number and not null. Approximate quantiles cut the
     keys into runs; which run a row belongs to depends on its key alone, so it
@@ -31,8 +31,12 @@ def number_by(df: DataFrame, key: str, name: str) -> DataFrame:
     cuts = df.agg(F.percentile_approx(key, steps, 10 * RUNS).alias("cuts")).first()["cuts"] or []
     runs = df.withColumn("_run", _run_of(F.col(key), sorted(set(cuts))))
     sizes = runs.groupBy("_run").agg(F.count(F.lit(1)).alias("_size"))
+    in_order = Window.orderBy("_run")
+    everything = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     offsets = sizes.select(
-        "_run", (F.sum("_size").over(Window.orderBy("_run")) - F.col("_size")).alias("_before")
+        "_run",
+        (F.sum("_size").over(in_order) - F.col("_size")).alias("_before"),
+        F.sum("_size").over(everything).cast("int").alias(total),
     )
     place = F.row_number().over(Window.partitionBy("_run").orderBy(key))
     return (

@@ -70,17 +70,16 @@ def chart_index(named: DataFrame) -> DataFrame:
     units = named.groupBy("fo_business_unit_id").agg(
         F.min_by("business_unit_name", "year_month").alias("_name")
     )
-    total = named.select(F.count_distinct("fo_business_unit_id")).scalar()
     unit_id = F.col("fo_business_unit_id").cast("string")
     name = F.when(
         F.col("_name").isNull() | (F.col("_name") == F.lit("")),
         F.concat(F.lit("BU "), unit_id),
     ).otherwise(F.col("_name"))
-    numbered = number_by(units, "fo_business_unit_id", "chart_no")
+    numbered = number_by(units, "fo_business_unit_id", "chart_no", "chart_total")
     return numbered.select(
         "fo_business_unit_id",
         "chart_no",
-        total.cast("int").alias("chart_total"),
+        "chart_total",
         name.alias("name"),
         F.concat(name, F.lit("  (BU ID: "), unit_id, F.lit(")")).alias("title"),
     )

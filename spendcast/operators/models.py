@@ -118,9 +118,11 @@ def add_holt(series: DataFrame, cfg: ForecastConfig) -> DataFrame:
             "floor": F.expr(f"CASE WHEN holt_route THEN {floor} END"),
         }
     )
+    # Fitted here again rather than read from ``log_forecast``: a run that doesn't
+    # ask for that column then fits the log scale for collapsed series only.
     floored = (
-        "CASE WHEN holt_route THEN transform(array(floor), "
-        "fl -> transform(log_forecast, f -> greatest(f, fl)))[0] END"
+        "CASE WHEN collapsed_aws THEN transform(array(floor), "
+        f"fl -> transform({log_fit}, f -> greatest(f, fl)))[0] END"
     )
     return s.withColumn("floored_forecast", F.expr(floored))
 

@@ -125,11 +125,12 @@ def guarded_output(run: SpendForecast) -> DataFrame:
         raise EmptyRunError("the unit catalog is empty")
     run.monthly.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        if run.monthly.isEmpty():
+        months = run.monthly.groupBy("csp", "bu_id", "month").count()
+        most, unit = months.agg(F.max("count"), F.max_by("bu_id", "count")).first()
+        if most is None:
             raise EmptyRunError(f"no monthly spend for {', '.join(run.providers)}")
-        repeated = run.monthly.groupBy("csp", "bu_id", "month").count().where("count > 1").first()
-        if repeated is not None:
-            raise ValueError(f"business unit {repeated['bu_id']} is repeated in the unit dimension")
+        if most > 1:
+            raise ValueError(f"business unit {unit} is repeated in the unit dimension")
     except Exception:
         run.monthly.unpersist()
         raise
@@ -146,8 +147,9 @@ def publish(run: SpendForecast, table: str) -> DataFrame:
     try:
         rows = guarded_output(run)
         forecast_table.replace_providers(rows, table)
-        # At most one row per requested provider.
-        published = [r["csp"] for r in run.routed.select("csp").distinct().collect()]
+        # A series of a catalog unit gives rows. At most one row per requested provider.
+        series = run.monthly.join(run.catalog.select("bu_id"), "bu_id", "left_semi")
+        published = [r["csp"] for r in series.select("csp").distinct().collect()]
     finally:
         run.monthly.unpersist()
     stored = forecast_table.read_table(rows.sparkSession, table)

@@ -14,14 +14,15 @@ def test_numbers_follow_key_order_across_partitions(spark):
     ids = spark.range(0, 5000, 1, numPartitions=13).select(
         ((F.col("id") * 7919) % 10007 - 3000).alias("key")
     )
-    numbered = number_by(ids.repartition(11), "key", "no").collect()
+    numbered = number_by(ids.repartition(11), "key", "no", "total").collect()
     ordered = sorted(numbered, key=lambda r: r["key"])
     assert [r["no"] for r in ordered] == list(range(1, 5001))
+    assert {r["total"] for r in ordered} == {5000}
 
 
 def test_single_row(spark):
     one = spark.createDataFrame([(42,)], "key bigint")
-    assert number_by(one, "key", "no").collect()[0]["no"] == 1
+    assert number_by(one, "key", "no", "total").collect()[0][1:] == (1, 1)
 
 
 @pytest.mark.parametrize("partitions", ["7", "64"])
