@@ -84,7 +84,9 @@ def _to_monthly(df: DataFrame, id_col: str, extra_keys: tuple[str, ...] = ()) ->
         "csp",
         F.col(id_col).alias("bu_id"),
         "business_unit_name",
-        *extra_keys,
+        # Named anew, so that the plan below a union doesn't depend on which
+        # side it is on, and both sides share the shuffle of the partial sums.
+        *(F.col(key).alias(key) for key in extra_keys),
         parse_yyyymm("month").alias("month"),
         F.col("cost").cast("double").alias("monthly_spent"),
     )

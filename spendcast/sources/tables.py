@@ -11,7 +11,8 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import (
     ByteType,
     DataType,
@@ -154,16 +155,15 @@ def cost_input(tables: SpendTables) -> DataFrame:
 
 
 def scan_inputs(tables: SpendTables) -> DataFrame:
-    """Cost input rows, after checking that the dimension and hierarchy read as declared.
+    """Cost input rows, in a job that also reads the whole dimension and hierarchy.
 
-    The dimension and hierarchy schemas are checked when ``tables`` is built;
-    their plans are analysed here too, so a source that changed since then
-    still fails before any row is returned.
+    A missing or mistyped column of any of the three is an error, and so is a
+    file that can't be read, before any cost row is returned.
     """
-    for df, schema in (
-        (tables.business_units, schemas.BUSINESS_UNITS),
-        (tables.bu_hierarchy, schemas.BU_HIERARCHY),
-    ):
-        if df.schema != schema:
-            raise SchemaMismatch(f"unexpected schema {df.schema.simpleString()}")
-    return cost_input(tables)
+
+    def rows_read(df: DataFrame) -> Column:
+        read = F.when(F.hash(*df.columns) != 0, 1)  # needs every column
+        return df.select(F.count(read)).scalar()
+
+    others = rows_read(tables.business_units) + rows_read(tables.bu_hierarchy)
+    return cost_input(tables).where(others >= 0)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from spendcast.plans import jobs
@@ -45,13 +47,24 @@ def test_no_python_evaluation(spark, sf_dir, name):
     assert not any(node in text for node in PYTHON_NODES)
 
 
-def test_cost_lines_are_shuffled_once(spark, sf_dir):
-    text = final_plan(jobs.monthly_spend(spark, sf_dir, as_of_month=202701))
+ONE_SCAN = ["monthly_spend", "monthly_spend_by_service", "backtest_forecast_error", "adjusted_actuals"]
+
+
+@pytest.mark.parametrize("name", ONE_SCAN)
+def test_cost_lines_are_shuffled_once(spark, sf_dir, name):
+    text = final_plan(getattr(jobs, name)(spark, sf_dir, as_of_month=202701))
     assert "ReusedExchange" in text
     scans = [line for line in text.splitlines() if "FileScan parquet" in line and "chargeback" in line]
     assert len(scans) == 1
 
 
+def test_scan_reads_the_dimension_and_the_hierarchy(spark, sf_dir):
+    text = final_plan(jobs.scan_inputs(spark, sf_dir))
+    scans = [set(re.findall(r"(\w+)#", columns)) for columns in re.findall(r"FileScan parquet \[(.*?)\]", text)]
+    assert {"fo_business_unit_id", "business_unit_name", "is_all_bu", "is_unallocated_bu"} in scans
+    assert {"root_bu_id", "bu_id"} in scans
+
+
 def test_scan_prunes_columns_and_pushes_the_month_filter(spark, sf_dir):
     df = jobs.monthly_spend(spark, sf_dir, as_of_month=202701)
     text = df._jdf.queryExecution().executedPlan().toString()
