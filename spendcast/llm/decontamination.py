@@ -6,10 +6,11 @@ template words are hashed, and the documents' windows are joined with the
 benchmark's by their hash. A bitmap of fixed size, made from the benchmark, lets
 only possible partners into that join.
 
-Two texts with equal templates may still be different questions that happen to be
-phrased alike. So the original words behind the placeholders must correspond one
-to one along the whole match: a name that comes twice in the question must be one
-name in the document too.
+A match with enough unchanged words is a copy, whatever was done to the others. One
+that reaches its length only with changed words may be another question that happens
+to be phrased alike. There, the original words behind the placeholders must correspond
+along the whole match: what comes twice in the question must be one word in the
+document too, and two names or units must not become one. Two numbers may.
 """
 
 from __future__ import annotations
@@ -59,7 +60,7 @@ _UNIT_HASHES = np.sort(_hashed(" ".join(UNITS).encode()))
 
 def _templates(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The words of texts that begin at ``starts``, each after a byte between words: where
-    they begin, their hashes, and the hashes with placeholders."""
+    they begin, their hashes, which are odd for numbers only, and the hashes with placeholders."""
     point = np.flatnonzero(_POINT[data[1:-1]] & _DIGIT[data[:-2]] & _DIGIT[data[2:]]) + 1 if len(data) > 2 else np.zeros(0, int)
     joined = _LOWER[data]
     joined[point] = 48  # a decimal point or comma inside a number
@@ -70,6 +71,7 @@ def _templates(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.nda
     after = np.flatnonzero(number[:-1]) + 1
     unit = np.zeros(len(begin), bool)
     unit[after[np.isin(plain[after], _UNIT_HASHES)]] = True
+    plain = plain & ~np.uint64(1) | number
     stops = np.concatenate(([0], np.cumsum(_STOP[data], dtype=np.int32)))
     inside = np.zeros(len(begin), bool)  # not the first word of a sentence
     inside[1:] = stops[begin[1:]] == stops[end[:-1]]
@@ -154,7 +156,8 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, least_words:
     document's word where the match begins.
 
     At least ``least_words`` words must match; shorter items can't be told from
-    chance and are never found. Null or empty texts match nothing; repeated rows
+    chance and are never found. If fewer than that are unchanged, the changed ones
+    must correspond. Null or empty texts match nothing; repeated rows
     count once; a null id is an id of its own; other columns are ignored; an empty
     table on either side gives no rows.
     """
@@ -167,15 +170,20 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, least_words:
         .select("doc_id", "item_id", (F.col("at") - F.col("place")).alias("shift"), "place", F.posexplode(F.arrays_zip("asked", "found")).alias("k", "word"))
     )
     matched = pairs.select("doc_id", "item_id", "shift", (F.col("place") + F.col("k")).alias("place"), "word.*").distinct()
-    # Words correspond one to one if there are as many different pairs as different words on either side.
+    changed, pair = F.col("asked") != F.col("found"), F.struct("asked", "found")
+    number = F.col("found").bitwiseAND(F.lit(1)) == 1
+    # Each word of the item has one partner if there are as many different pairs as different words; likewise for the document's.
     aligned = (
         matched.groupBy("doc_id", "item_id", "shift")
         .agg(
-            F.count("*").alias("matched_words"), F.count_if(F.col("asked") != F.col("found")).alias("changed_words"),
-            F.size(F.collect_set(F.struct("asked", "found"))).alias("pairs"), F.size(F.collect_set("asked")).alias("asked"),
-            F.size(F.collect_set("found")).alias("found"), F.min("place").alias("first"),
+            F.count("*").alias("matched_words"), F.count_if(changed).alias("changed_words"), F.min("place").alias("first"),
+            (
+                (F.size(F.collect_set(pair)) == F.size(F.collect_set("asked")))
+                & (F.size(F.collect_set(F.when(~number, pair))) == F.size(F.collect_set(F.when(~number, F.col("found")))))
+            ).alias("corresponding"),
         )
-        .where((F.col("matched_words") >= least_words) & (F.col("pairs") == F.col("asked")) & (F.col("pairs") == F.col("found")))
+        .where(F.col("matched_words") >= least_words)
+        .where((F.col("matched_words") - F.col("changed_words") >= least_words) | F.col("corresponding"))
     )
     best = F.max_by(F.struct("matched_words", "changed_words", (F.col("shift") + F.col("first")).alias("place")), F.struct("matched_words", -F.col("shift")))
     return aligned.groupBy("doc_id", "item_id").agg(best.alias("best")).select("doc_id", "item_id", "best.*")

@@ -18,17 +18,33 @@ def found(spark, texts, items=ITEMS):
 
 def test_finds_copies_and_changed_questions_only(spark):
     changed = QUESTION.replace("Anna", "Maria").replace("12", "3.5").replace("40", "90").replace("Tom", "Ben")
-    mixed_up = QUESTION.replace("does Anna get", "does Maria get")  # two people where the question has one
+    mixed_up = QUESTION.replace("does Anna get", "does Maria get")  # two people where the question has one, all else copied
     rows = found(spark, [
         f"{PROSE} {QUESTION} {PROSE}", changed, mixed_up.replace("called Anna", "called Ben"), QUESTION.upper(), QUESTION.replace(" ", "!! "),
         " ".join(QUESTION.split()[:6]), "Too short to tell.", PROSE * 3, (PROSE + "\n") * 5000 + QUESTION,
     ])
-    assert set(rows) == {(100, 1), (101, 1), (103, 1), (104, 1), (108, 1)}
+    assert set(rows) == {(100, 1), (101, 1), (102, 1), (103, 1), (104, 1), (108, 1)}
     assert rows[100, 1].matched_words == len(QUESTION.split()) and rows[100, 1].changed_words == 0
     assert rows[100, 1].place == len(PROSE.split())
     assert rows[101, 1].changed_words == 5
 
 
+def test_one_changed_number_does_not_hide_a_copy(spark):
+    question = "A box holds 12 red and 12 blue balls, so how many balls are in the box?"
+    rows = found(spark, [question.replace("12 blue", "15 blue")], [(1, question)])
+    assert (rows[100, 1].matched_words, rows[100, 1].changed_words) == (len(question.split()), 1)
+
+
+def test_changed_words_must_correspond_where_the_match_needs_them(spark):
+    question = "so Anna has 5 figs and Tom has 3 figs but Anna wants 9 kg"
+    rows = found(spark, [
+        "so Maria has 4 figs and Ben has 4 figs but Maria wants 7 kg",  # two numbers became one
+        "so Maria has 4 figs and Ben has 2 figs but Eva wants 7 kg",  # one person became two
+        "so Maria has 4 figs and Maria has 2 figs but Maria wants 7 kg",  # two people became one
+    ], [(1, question)])
+    assert set(rows) == {(100, 1)}
+
+
 def test_counts_the_longest_match_of_two(spark):
     half = " ".join(QUESTION.split()[:14])
     rows = found(spark, [f"{half}. {PROSE} {QUESTION}"])
