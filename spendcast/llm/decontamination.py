@@ -1,8 +1,9 @@
 """Finding benchmark questions in documents, also when their numbers, names or units were changed.
 
 Texts are reduced to templates: a number, a name and a unit after a number each
-become a placeholder of that type, and all other words are lower-cased. Windows of
-template words are hashed, and the documents' windows are joined with the
+become a placeholder of that type, and all other words are lower-cased. The first word
+of a sentence has a capital anyway, so it is read both ways: as a word and as a name.
+Windows of template words are hashed, and the documents' windows are joined with the
 benchmark's by their hash. A bitmap of fixed size, made from the benchmark, lets
 only possible partners into that join.
 
@@ -58,9 +59,10 @@ def _hashed(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 _UNIT_HASHES = np.sort(_hashed(" ".join(UNITS).encode()))
 
 
-def _templates(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _templates(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """The words of texts that begin at ``starts``, each after a byte between words: where
-    they begin, their hashes, which are odd for numbers only, and the hashes with placeholders."""
+    they begin, their hashes, which are odd for numbers only, and the hashes with placeholders,
+    first without and then with names at the start of sentences."""
     point = np.flatnonzero(_POINT[data[1:-1]] & _DIGIT[data[:-2]] & _DIGIT[data[2:]]) + 1 if len(data) > 2 else np.zeros(0, int)
     joined = _LOWER[data]
     joined[point] = 48  # a decimal point or comma inside a number
@@ -76,9 +78,11 @@ def _templates(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.nda
     inside = np.zeros(len(begin), bool)  # not the first word of a sentence
     inside[1:] = stops[begin[1:]] == stops[end[:-1]]
     inside[np.searchsorted(begin, starts)[np.searchsorted(begin, starts) < len(begin)]] = False
-    name = inside & _CAPITAL[data[begin]] & (end - begin > 1)
+    name = _CAPITAL[data[begin]] & (end - begin > 1)
     name[name] = ~_CAPITAL[data[begin[name] + 1]]
-    return begin, plain, np.where(number, _NUMBER, np.where(unit, _UNIT, np.where(name, _NAME, plain)))
+    typed = np.where(number, _NUMBER, np.where(unit, _UNIT, plain))
+    name &= ~unit
+    return begin, plain, np.where(name & inside, _NAME, typed), np.where(name, _NAME, typed)
 
 
 def _rolled(values: np.ndarray) -> np.ndarray:
@@ -90,22 +94,28 @@ def _rolled(values: np.ndarray) -> np.ndarray:
     return (out ^ out >> np.uint64(29)) * np.uint64(0xC4CEB9FE1A85EC53)
 
 
+def _held(marked: np.ndarray) -> np.ndarray:
+    """How many of every ``WIDTH`` words in a row are marked."""
+    sums = np.concatenate(([0], np.cumsum(marked, dtype=np.int32)))
+    return sums[WIDTH:] - sums[:-WIDTH]
+
+
 def _windows(texts: pa.Array, bitmap: np.ndarray | None) -> Iterator[tuple[np.ndarray, ...]]:
     """Windows by their text's number, place and hash, with the original words.
 
     A window with placeholders comes a second time under the hash of its original
-    words, as the same words may be no placeholders elsewhere, say in lower case.
+    words, as the same words may be no placeholders elsewhere, say in lower case. One
+    with the start of a sentence comes once more with a name there.
     """
     data, offsets = utf8(texts)
     for first, last in runs(offsets, CHUNK):
         part = offsets[first : last + 1] - offsets[first]
         parted = np.insert(data[offsets[first] : offsets[last]], part, 10)
         starts = part + np.arange(len(part))
-        begin, plain, typed = _templates(parted, starts)
+        begin, plain, typed, named = _templates(parted, starts)
         of_text = np.searchsorted(begin, starts)
-        slots = np.concatenate(([0], np.cumsum(plain != typed)))
-        held = slots[WIDTH:] - slots[:-WIDTH] if len(plain) >= WIDTH else np.zeros(0, int)
-        for values, wanted in ((typed, held <= WIDTH // 2), (plain, held > 0)):
+        held, more = _held(plain != typed), _held(typed != named)
+        for values, wanted in ((typed, held <= WIDTH // 2), (plain, held > 0), (named, (more > 0) & (held + more <= WIDTH // 2))):
             hashes = _rolled(values)
             if bitmap is not None:
                 at = hashes >> np.uint64(64 - FILTER_BITS)

@@ -45,6 +45,13 @@ def test_changed_words_must_correspond_where_the_match_needs_them(spark):
     assert set(rows) == {(100, 1)}
 
 
+def test_finds_other_names_at_the_start_of_sentences(spark):
+    question = "Tom has some red apples. Ana gives Tom five green pears. Tom eats two of them."
+    changed = question.replace("Tom", "Ben").replace("Ana", "Eva")
+    rows = found(spark, [changed, changed.replace("Ben eats", "Kim eats").replace("red", "big").replace("green", "old")], [(1, question)])
+    assert set(rows) == {(100, 1)} and rows[100, 1].changed_words == 4
+
+
 def test_counts_the_longest_match_of_two(spark):
     half = " ".join(QUESTION.split()[:14])
     rows = found(spark, [f"{half}. {PROSE} {QUESTION}"])
