@@ -11,7 +11,9 @@ A match with enough unchanged words is a copy, whatever was done to the others.
 that reaches its length only with changed words may be another question that happens
 to be phrased alike. There, the original words behind the placeholders must correspond
 along the whole match: what comes twice in the question must be one word in the
-document too, and two names or units must not become one. Two numbers may.
+document too, and two names or units must not become one. Two numbers may. Words other
+than numbers and units must be unchanged, or every table of numbers would match a
+question that lists some.
 """
 
 from __future__ import annotations
@@ -28,6 +30,8 @@ from spendcast.llm.utf8 import runs, utf8, word_hashes, words
 WIDTH = 8
 #: Words of a question that a document must have in a row, or nearly so, to count as contaminated.
 LEAST_WORDS = 13
+#: Words other than numbers and units that must be unchanged in a match that needs changed words.
+LEAST_KEPT = 2
 #: The bitmap has two to this power bits.
 FILTER_BITS = 24
 #: Bytes of text that are read at once.
@@ -114,9 +118,9 @@ def _windows(texts: pa.Array, bitmap: np.ndarray | None) -> Iterator[tuple[np.nd
         starts = part + np.arange(len(part))
         begin, plain, typed, named = _templates(parted, starts)
         of_text = np.searchsorted(begin, starts)
-        held, more = _held(plain != typed), _held(typed != named)
-        for values, wanted in ((typed, held <= WIDTH // 2), (plain, held > 0), (named, (more > 0) & (held + more <= WIDTH // 2))):
+        for values, wanted in ((typed, None), (plain, _held(plain != typed) > 0), (named, _held(typed != named) > 0)):
             hashes = _rolled(values)
+            wanted = np.ones(len(hashes), bool) if wanted is None else wanted
             if bitmap is not None:
                 at = hashes >> np.uint64(64 - FILTER_BITS)
                 wanted = wanted & ((bitmap[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8) & 1) > 0)
@@ -167,9 +171,10 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, least_words:
 
     At least ``least_words`` words must match; shorter items can't be told from
     chance and are never found. If fewer than that are unchanged, the changed ones
-    must correspond. Null or empty texts match nothing; repeated rows
-    count once; a null id is an id of its own; other columns are ignored; an empty
-    table on either side gives no rows.
+    must correspond, and ``LEAST_KEPT`` words other than numbers and units must be
+    unchanged. Null or empty texts match nothing; repeated rows count once; a null id
+    is an id of its own; other columns are ignored; an empty table on either side
+    gives no rows.
     """
     items = template_windows(benchmark.select(F.col("item_id").alias("id"), "text"))
     texts = template_windows(documents.select(F.col("doc_id").alias("id"), "text"), _bitmap(items))
@@ -182,6 +187,7 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, least_words:
     matched = pairs.select("doc_id", "item_id", "shift", (F.col("place") + F.col("k")).alias("place"), "word.*").distinct()
     changed, pair = F.col("asked") != F.col("found"), F.struct("asked", "found")
     number = F.col("found").bitwiseAND(F.lit(1)) == 1
+    unit = F.col("found").isin((_UNIT_HASHES & ~np.uint64(1)).view(np.int64).tolist())
     # Each word of the item has one partner if there are as many different pairs as different words; likewise for the document's.
     aligned = (
         matched.groupBy("doc_id", "item_id", "shift")
@@ -191,9 +197,10 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, least_words:
                 (F.size(F.collect_set(pair)) == F.size(F.collect_set("asked")))
                 & (F.size(F.collect_set(F.when(~number, pair))) == F.size(F.collect_set(F.when(~number, F.col("found")))))
             ).alias("corresponding"),
+            F.count_if(~changed & ~number & ~unit).alias("kept"),
         )
         .where(F.col("matched_words") >= least_words)
-        .where((F.col("matched_words") - F.col("changed_words") >= least_words) | F.col("corresponding"))
+        .where((F.col("matched_words") - F.col("changed_words") >= least_words) | (F.col("corresponding") & (F.col("kept") >= LEAST_KEPT)))
     )
     best = F.max_by(F.struct("matched_words", "changed_words", (F.col("shift") + F.col("first")).alias("place")), F.struct("matched_words", -F.col("shift")))
     return aligned.groupBy("doc_id", "item_id").agg(best.alias("best")).select("doc_id", "item_id", "best.*")

@@ -52,6 +52,16 @@ def test_finds_other_names_at_the_start_of_sentences(spark):
     assert set(rows) == {(100, 1)} and rows[100, 1].changed_words == 4
 
 
+def test_finds_questions_dense_in_numbers(spark):
+    question = "Sort 14, 3, 27, 9, 51, 6, 18 and 2 from smallest to largest number"
+    listed = "Add up 1 kg, 2 kg, 3 kg, 4 kg, 5 kg, 6 kg, 7 kg, 8 kg"
+    rows = found(spark, [
+        "Sort 8, 33, 7, 19, 5, 66, 28 and 4 from smallest to largest number", listed.replace(" kg", "5 kg"),
+        " ".join(str(k) for k in range(100, 200)), " ".join(f"{k} kg" for k in range(100, 200)),
+    ], [(1, question), (2, listed)])
+    assert set(rows) == {(100, 1), (101, 2)} and rows[100, 1].matched_words == len(question.split())
+
+
 def test_counts_the_longest_match_of_two(spark):
     half = " ".join(QUESTION.split()[:14])
     rows = found(spark, [f"{half}. {PROSE} {QUESTION}"])
