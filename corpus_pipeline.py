@@ -10,13 +10,18 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from spendcast.llm import decontamination, packing, quality, secret_scan, simhash
 from spendcast.llm.jobs import GOOD, SHINGLE_WORDS, SIMHASH_BITS, pieces_with_checksum
 from spendcast.llm.storage import measured, shared_folder, table
 
 
+def row_hash() -> Column:
+    """Tells rows apart by id and text, as ids may be null or come twice."""
+    return F.xxhash64("doc_id", "text")
+
+
 def keep_good(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
     """Drop the documents that the quality model rejects."""
     model = quality.fit_quality(documents, table(spark, folder, "labels"))
@@ -24,17 +29,22 @@ def keep_good(spark: SparkSession, documents: DataFrame, folder: str) -> DataFra
 
 
 def keep_first_copies(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates, and those without an id."""
-    found = simhash.near_duplicates(documents, SHINGLE_WORDS, SIMHASH_BITS)
-    copies = measured(found.where("doc_id != component_id").select("doc_id"))
-    return documents.join(copies, "doc_id", "left_anti").select(documents.columns)
+    """Keep one document of each group of near duplicates: that with the smallest id, or any if none has an id."""
+    key = F.struct(F.col("doc_id").isNull().alias("unknown"), "doc_id", row_hash().alias("row"))
+    found = simhash.near_duplicates(documents, SHINGLE_WORDS, SIMHASH_BITS, key)
+    rows = found.groupBy(F.col("doc_id.row").alias("row"), (F.col("doc_id") == F.col("component_id")).alias("first")).count()
+    listed = measured(rows.where("not first or count > 1").select("row", "first"))
+    keyed = documents.select(row_hash().alias("row"), F.struct(*documents.columns).alias("document"))
+    # Only rows that come more than once are shuffled with their texts.
+    repeated = keyed.join(listed.where("first"), "row", "left_semi").dropDuplicates(["row"])
+    return keyed.join(listed, "row", "left_anti").union(repeated).select("document.*")
 
 
 def drop_benchmark_leaks(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
     """Drop the documents that repeat a benchmark question."""
-    found = decontamination.find_contamination(documents, table(spark, folder, "benchmark"))
-    leaks = measured(found.select("doc_id").distinct())
-    return documents.join(leaks, "doc_id", "left_anti").select(documents.columns)
+    found = decontamination.find_contamination(documents.select(row_hash().alias("doc_id"), "text"), table(spark, folder, "benchmark"))
+    leaks = measured(found.select(F.col("doc_id").alias("leak")).distinct())
+    return documents.join(leaks, row_hash() == F.col("leak"), "left_anti")
 
 
 def mask_secrets(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:

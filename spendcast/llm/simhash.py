@@ -95,15 +95,17 @@ def near_links(fingerprints: DataFrame, bits: int) -> DataFrame:
     )
 
 
-def near_duplicates(documents: DataFrame, width: int, bits: int) -> DataFrame:
+def near_duplicates(documents: DataFrame, width: int, bits: int, key: Column | None = None) -> DataFrame:
     """One row per document: ``doc_id``, its ``fingerprint`` (a signed number) and
     ``component_id``, the smallest ``doc_id`` reached over links of at most ``bits`` bits.
 
     Shingles have ``width`` words. A null text is an empty one, and all texts without
     words are linked; equal rows stay; a null ``doc_id`` is linked by its text but is
     never the smallest; other columns are ignored; an empty table gives no rows.
+    A ``key`` of any type that has an order takes the place of ``doc_id``.
     """
-    rows = kept(documents.select(F.col("doc_id").cast("long"), fingerprint(F.col("text"), width).alias("fingerprint")))
+    key = F.col("doc_id").cast("long") if key is None else key
+    rows = kept(documents.select(key.alias("doc_id"), fingerprint(F.col("text"), width).alias("fingerprint")))
     texts = kept(rows.groupBy("fingerprint").agg(F.min("doc_id").alias("first")))
     roots = texts.join(components(near_links(texts.select("fingerprint"), bits)), F.col("fingerprint") == F.col("node"), "left")
     roots = roots.select("fingerprint", "first", F.coalesce("least", "fingerprint").alias("root"))

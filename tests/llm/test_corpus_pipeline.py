@@ -41,6 +41,19 @@ def test_stages(spark, folder):
     assert set(packed) == set(masked)
 
 
+def test_rows_are_told_apart_by_id_and_text(spark, folder):
+    other = "Rain fell on the harbour all night and by dawn the boats were gone from their moorings."
+    third = "Nobody in the village could say who had built the stone bridge or when it was last repaired."
+    rows = [(1, PROSE), (7, PROSE), (7, other), (8, third), (8, third), (None, PROSE), (None, QUESTION), (9, QUESTION + " Yes."), (9, third + " " + other)]
+    before = spark.createDataFrame(rows, "doc_id long, text string")
+    single = corpus_pipeline.keep_first_copies(spark, before.where(~before.text.startswith(QUESTION)), folder)
+    assert sorted(map(tuple, single.collect())) == [(1, PROSE), (7, other), (8, third), (9, third + " " + other)]
+    nameless = spark.createDataFrame([(None, other), (None, other), (None, third)], "doc_id long, text string")
+    assert sorted(r.text for r in corpus_pipeline.keep_first_copies(spark, nameless, folder).collect()) == sorted([other, third])
+    clean = corpus_pipeline.drop_benchmark_leaks(spark, before, folder)
+    assert {tuple(r) for r in clean.collect()} == {row for row in rows if not row[1].startswith(QUESTION)}
+
+
 def test_stages_bear_empty_tables(spark, folder):
     for _, stage in corpus_pipeline.STAGES:
         assert stage(spark, no_documents(spark), folder).count() == 0
