@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F
 
 from spendcast.llm.training import picked, with_texts
-from spendcast.llm.utf8 import runs, utf8, words
+from spendcast.llm.utf8 import runs, utf8, word_hashes, words
 
 #: Labelled documents that a model is fitted to at most.
 SAMPLE_ROWS = 20_000
@@ -59,12 +59,8 @@ def _features(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     n = np.maximum(np.diff(of_text), 1)
     lengths = end - begin
     total = lambda x: np.diff(np.concatenate(([0], np.cumsum(x)))[of_text])
-    # Words are told apart by their first eight bytes and their length.
-    padded = np.concatenate((split, np.zeros(8, np.uint8)))
-    heads = np.lib.stride_tricks.sliding_window_view(padded, 8)[begin].view(np.uint64).ravel() if len(begin) else np.zeros(0, np.uint64)
-    cut = np.uint64(8) * np.minimum(lengths, 8).astype(np.uint64)
-    heads = np.where(lengths < 8, heads & ((np.uint64(1) << (cut % np.uint64(64))) - np.uint64(1)), heads) * np.uint64(31) + lengths.astype(np.uint64)
-    distinct = np.array([len(np.unique(heads[a:b])) for a, b in zip(of_text, of_text[1:])])
+    hashes = word_hashes(split, begin, end)
+    distinct = np.array([len(np.unique(hashes[a:b])) for a, b in zip(of_text, of_text[1:])])
     letters, visible = np.maximum(count(_LETTER), 1), np.maximum(total(lengths), 1)
     bare = _SYMBOL[split[begin]] if len(begin) else np.zeros(0, bool)
     return np.column_stack([

@@ -46,6 +46,12 @@ def test_features_of_a_text_do_not_depend_on_its_neighbours():
         assert np.array_equal(quality.text_features(pa.array([text], pa.string()))[0], row)
 
 
+def test_distinct_words_are_told_apart_by_all_their_letters():
+    texts = ["переводчик переводчиц переводить", "中文维基百科 中文维基新闻", "counterattack counterpoints", "переводчик переводчик"]
+    shares = quality.text_features(pa.array(texts))[:, quality.FEATURES.index("distinct_words")]
+    assert shares.tolist() == [1, 1, 1, 0.5]
+
+
 def test_scores_odd_documents(spark):
     documents = odd_documents(spark)
     labels = spark.createDataFrame([(1, 1), (2, 0), (4, 1), (7, 0), (None, 1), (8, None)], "doc_id long, quality int")
