@@ -25,8 +25,8 @@ from spendcast.llm.utf8 import runs, utf8, words
 
 #: Labelled documents of either kind that a model is trained on at most, and the longest text among them in bytes.
 TOXIC_ROWS, CLEAN_ROWS, LONGEST = 2000, 4000, 4096
-#: Words in a window, and from the start of one to the next.
-WINDOW, STRIDE = 32, 24
+#: Words in a window, and from the start of one to the next. A phrase of up to 17 words lies whole in a window.
+WINDOW, STRIDE = 32, 16
 #: Sizes of a word's vector and of a recurrent state.
 INPUT, STATE = 8, 8
 PIECE_BITS, WORD_BITS = 14, 15

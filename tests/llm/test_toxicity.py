@@ -42,6 +42,14 @@ def test_reads_long_texts_to_their_end(network):
     assert low < 0.5 < high
 
 
+def test_phrases_of_17_words_lie_whole_in_a_window():
+    for count in (17, 32, 33, 48, 49, 200):
+        of = toxicity.read(*utf8(pa.array(["word " * count])))
+        ends = of.windows + of.length
+        assert ends.max() == count
+        assert all(((of.windows <= k) & (k + 17 <= ends)).any() for k in range(count - 16))
+
+
 def test_score_does_not_depend_on_neighbours(network):
     texts = [PROSE, "", None, "you nitwit", "a", "x" * 1000, "é è"]
     together = network.score(pa.array(texts))
