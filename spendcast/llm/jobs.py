@@ -6,7 +6,9 @@ import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from spendcast.llm import decontamination, packing, quality, secret_scan, sharding, simhash, topk, toxicity, warc
+from spendcast.llm import (
+    decontamination, merkle, mixing, packing, quality, secret_scan, sharding, simhash, topk, toxicity, vector_clusters, warc,
+)
 from spendcast.llm.storage import shared_folder, table
 from spendcast.llm.training import held_out
 
@@ -85,3 +87,34 @@ def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """The ten embeddings with the highest inner product for every hundredth one."""
     vectors = table(spark, folder, "embeddings").select("vec_id", topk.scaled(F.col("embedding")).alias("vector"))
     return topk.top_products(vectors, F.col("vec_id") % 100 == 0, 10)
+
+
+def dataset_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's hash, its proof up to the root of all, and whether it still leads there.
+
+    To show that a change is found, one document in seven is checked with one more in ``n_chars``.
+    """
+    documents = table(spark, folder, "documents")
+    leaf = lambda size: merkle.record_hash([F.col("doc_id"), F.col("source"), F.col("lang"), size, F.col("text")])
+    altered = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 0
+    original = leaf(F.col("n_chars"))
+    row = F.struct("doc_id", original.alias("leaf"), F.when(altered, leaf(F.col("n_chars") + 1)).otherwise(original).alias("checked"))
+    rows = documents.select(F.col("lang").alias("part"), F.col("doc_id").alias("key"), row.alias("row"))
+    proved = merkle.manifest(rows.withColumn("digest", F.col("row.leaf")))
+    return proved.select(
+        "row.doc_id", "row.leaf", "subroot", "root", F.sha2(merkle.proof(F.col("steps")), 256).alias("proof_sha256"),
+        merkle.folded(F.col("row.checked"), F.col("steps")).alias("folded_root"),
+    ).withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words each document gives to a mix in which sources weigh 1, 2, 3 in turn and none comes more than three times."""
+    return mixing.mix_sources(table(spark, folder, "documents"), weights=(1, 2, 3), most_copies=3).drop("copies")
+
+
+def embedding_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """The 64-dimensional embeddings in 16 clusters after three rounds."""
+    vectors = table(spark, folder, "embeddings").select("vec_id", topk.scaled(F.col("embedding"), 64).alias("vector"))
+    drawn = F.sha2(F.concat(F.lit("1:"), F.col("vec_id").cast("string")), 256)
+    found = vector_clusters.cluster_vectors(vectors, dimensions=64, clusters=16, rounds=3, first=drawn)
+    return found.withColumn("centroid_sha256", F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ","), 256)).drop("centroid")
