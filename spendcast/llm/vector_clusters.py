@@ -6,8 +6,9 @@ it, so a vector's cells give an interval for each centroid. If the nearest inter
 below all others, the centroid is found; the full vector is compared only with the
 centroids whose intervals overlap.
 
-What all centroids share, the vector's own length, is left out of the intervals: they
-hold ``|c|^2 - 2 c.x`` and are far narrower than those of the distances themselves.
+What a vector adds to all its distances alike is left out of the intervals: its own
+length, and its product with the centroids' mean ``m``. They hold ``|c|^2 - 2 (c - m).x``
+and are far narrower than those of the distances themselves.
 
 Vectors stay where they are stored. Each round reads them once and sends no more than
 sums per centroid, whose number and size are parameters.
@@ -45,12 +46,12 @@ class Cells:
 
 
 def intervals(cells: np.ndarray, grid: Cells, centroids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Bounds of ``|c|^2 - 2 c.x`` for each entry and centroid, summed from lookup tables."""
+    """Bounds of ``|c|^2 - 2 (c - m).x`` for each entry and centroid, summed from lookup tables."""
+    apart = centroids - centroids.mean(axis=0).astype(np.int64)
     low = np.zeros((len(cells), len(centroids)), np.int64)
     high = np.zeros_like(low)
     for axis, ends in enumerate(zip(*grid.values())):
-        own = centroids[:, axis]
-        table = [own * own - 2 * end[:, None] * own for end in ends]
+        table = [centroids[:, axis] ** 2 - 2 * end[:, None] * apart[:, axis] for end in ends]
         low += np.minimum(*table)[cells[:, axis]]
         high += np.maximum(*table)[cells[:, axis]]
     return low, high

@@ -39,16 +39,16 @@ def test_clusters_equal_those_from_all_distances(spark):
 
 def test_intervals_hold_the_distances_and_spare_most_vectors():
     draw = np.random.default_rng(4)
-    vectors = draw.normal(0, 5000, (3000, 64)).astype(np.int64)
-    centroids = vectors[:16] // 4
+    centroids = draw.normal(1000, 3000, (16, 64)).astype(np.int64)
+    vectors = centroids[draw.integers(0, 16, 3000)] + draw.normal(0, 3000, (3000, 64)).astype(np.int64)
     grid = Cells(vectors.min(0), vectors.max(0))
     cells = grid.of(vectors)
     low, high = intervals(cells, grid, centroids)
-    exact = (centroids**2).sum(1) - 2 * vectors @ centroids.T
+    exact = (centroids**2).sum(1) - 2 * vectors @ (centroids - centroids.mean(0).astype(int)).T
     assert (low <= exact).all() and (exact <= high).all()
     found, fetched = nearest(cells, vectors, grid, centroids)
     assert (found == exact.argmin(1)).all()
-    assert fetched < len(vectors) / 2
+    assert fetched < len(vectors) / 10
 
 
 def test_few_no_and_huge_vectors(spark):
