@@ -22,8 +22,9 @@ from spendcast.llm.storage import kept
 
 #: Children of a node.
 FANOUT = 2
-#: Levels that a block climbs by itself; it has ``FANOUT ** LEVELS`` nodes.
-LEVELS = 12
+#: Levels that a block climbs by itself; it has ``FANOUT ** LEVELS`` nodes. Each level sorts the
+#: block once more in the same task, so more levels take more memory.
+LEVELS = 6
 
 
 def record_hash(fields: Sequence[Column]) -> Column:
@@ -65,7 +66,7 @@ def _proved(nodes: DataFrame) -> DataFrame:
         "tree", F.col("top").alias("digest"), F.col("block").alias("row"), F.col("block").alias("place"),
         F.ceil(F.col("members") / FANOUT**levels).alias("members"),
     ))
-    above = _proved(tops).select("tree", F.col("row").alias("block"), F.col("steps").alias("further"), "root")
+    above = kept(_proved(tops).select("tree", F.col("row").alias("block"), F.col("steps").alias("further"), "root"))
     return climbed.join(above, ["tree", "block"]).select("tree", "row", F.concat("steps", "further").alias("steps"), "root")
 
 
