@@ -1,4 +1,4 @@
-"""The state of the bill itself: clean cost lines, and cost that arrived late."""
+"""The state of the bill itself: clean cost lines, cost that arrived late, likely double charges and shared cost."""
 
 from __future__ import annotations
 
@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructField, StructType
 
+from spendcast.functions.numbering import placed
 from spendcast.operators.filters import provider_key
 from spendcast.sources.schemas import CHARGEBACK
 
@@ -44,6 +45,77 @@ def read_clean_lines(spark: SparkSession, folder: str, usable: bool = True) -> D
     return stored.where(F.col("usable") == F.lit(usable)).drop("usable")
 
 
+def usable_lines(lines: DataFrame, providers: Iterable[str], *columns: str) -> DataFrame:
+    """The usable lines with only some columns, so that no others are shuffled to find copies."""
+    needed = dict.fromkeys(["line_id", "csp", "month", "cost", *columns])
+    return tag_usable(lines.select(*needed), providers).where("usable").drop("usable")
+
+
+#: What two lines of one charge have in common.
+CHARGE = ("csp", "account_id", "service", "line_type", "resource_id", "cost")
+
+
+def probable_double_charges(lines: DataFrame, providers: Iterable[str], days: int = 7) -> DataFrame:
+    """Pairs of different lines with an equal charge that were loaded at most ``days`` apart.
+
+    ``first_line_id`` is the line loaded earlier, at equal times the one with the lower id.
+
+    Only a digest of the charge, the id and the time are shuffled. Time is cut into periods
+    of that many days; the later line of a pair is in the earlier one's period or in the
+    next. So an account with very many lines is spread by charge and period.
+    """
+    wanted = sorted({p.upper() for p in providers})
+    month = F.col("month")
+    charges = lines.withColumn("csp", F.upper(F.trim("csp"))).where(
+        F.col("csp").isin(wanted) & (F.col("cost") > 0) & month.between(100001, 999912) & (month % 100).between(1, 12)
+    )
+    text = [F.col(name).cast("string") for name in CHARGE]
+    digest = F.unhex(F.md5(F.concat(*(F.coalesce(F.concat(F.length(x).cast("string"), F.lit(":"), x), F.lit("-")) for x in text))))
+    at = F.unix_micros("loaded_at")
+    length = days * 86_400_000_000
+    each = charges.select(digest.alias("charge"), "line_id", at.alias("at"), F.floor(at / length).alias("period")).distinct()
+    earlier = each.select("charge", F.col("line_id").alias("first_line_id"), F.col("at").alias("first_at"), F.explode(F.array(F.col("period"), F.col("period") + 1)).alias("period"))
+    later = each.withColumnsRenamed({"line_id": "second_line_id", "at": "second_at"})
+    in_order = F.struct("first_at", "first_line_id") < F.struct(F.col("second_at"), F.col("second_line_id"))
+    pairs = earlier.join(later, ["charge", "period"]).where(in_order & (F.col("second_at") - F.col("first_at") <= length))
+    pairs = pairs.select("first_line_id", "second_line_id")
+    about = charges.select(F.col("line_id").alias("first_line_id"), "csp", "account_id", "service", "resource_id", "cost")
+    # Copies of a line are equal.
+    return pairs.join(about, "first_line_id").dropDuplicates(["first_line_id", "second_line_id"]).select(
+        "first_line_id", "second_line_id", "csp", "account_id", "service", "resource_id", "cost"
+    )
+
+
+def shared_cost_allocation(lines: DataFrame, units: DataFrame, shared_unit: int) -> DataFrame:
+    """The cost of ``shared_unit`` split over the units that have cost of their own, per provider and month.
+
+    ``lines`` are clean cost lines without the open month. Shares are in proportion to
+    ``own_cost`` and in whole cents: they are rounded down, and the cents left go to the largest
+    remainders, one each, ties to the lower id, so they add up exactly. A credit is
+    split like a cost. Recipients are allocated units other than totals; if there are none, the
+    shared unit keeps its cost.
+    """
+    cents = lambda name: (F.col(name) * 100).cast("decimal(19,0)")
+    sums = lines.groupBy("csp", "month", F.col("business_unit_id").alias("bu_id")).agg(F.sum("cost").cast("decimal(28,2)").alias("own_cost"))
+    pools = sums.where(F.col("bu_id") == shared_unit).select("csp", "month", F.col("own_cost").alias("pool"))
+    allowed = units.where((F.col("is_unallocated_bu") == F.lit(False)) & ~F.coalesce("is_all_bu", F.lit(False))).select(F.col("fo_business_unit_id").alias("bu_id"))
+    own = sums.where((F.col("own_cost") > 0) & (F.col("bu_id") != shared_unit)).join(allowed, "bu_id", "left_semi")
+    whole = own.groupBy("csp", "month").agg(F.sum("own_cost").cast("decimal(28,2)").alias("all_costs"))
+    parts = own.join(pools.join(whole, ["csp", "month"]), ["csp", "month"])
+    parts = parts.withColumn("product", (F.abs(cents("pool")) * cents("own_cost")).cast("decimal(38,0)")).withColumns({
+        "share": F.expr("product div cast(all_costs * 100 as decimal(19,0))"), "rest": F.col("product") % cents("all_costs"),
+    })
+    given = parts.groupBy("csp", "month").agg(F.sum("share").alias("given"))
+    ranked = placed(parts.withColumn("bill", F.concat_ws(" ", "csp", "month")), "bill", [F.desc("rest"), F.col("bu_id")]).join(given, ["csp", "month"])
+    left = F.abs(cents("pool")) - F.col("given")
+    share = (F.col("share") + (F.col("place") < left).cast("int")) * F.signum("pool").cast("int")
+    split = ranked.select("csp", "month", "bu_id", "own_cost", (share.cast("decimal(26,0)") / 100).cast("decimal(28,2)").alias("shared_cost"))
+    unsplit = pools.join(whole, ["csp", "month"], "left_anti").select(
+        "csp", "month", F.lit(shared_unit).cast("bigint").alias("bu_id"), F.lit(0).cast("decimal(28,2)").alias("own_cost"), F.col("pool").alias("shared_cost")
+    )
+    return split.unionByName(unsplit).withColumn("total_cost", (F.col("own_cost") + F.col("shared_cost")).cast("decimal(28,2)"))
+
+
 def late_line_impact(lines: DataFrame, runs: DataFrame) -> DataFrame:
     """Per provider and month, the cost that arrived after the month's first forecast was published.
 

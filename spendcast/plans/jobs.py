@@ -12,11 +12,13 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from spendcast.config import DEFAULT_PROVIDERS, ForecastConfig
 from spendcast.functions.dates import yyyymm_to_ordinal
-from spendcast.operators import billing, charts, filters, rollup, series
-from spendcast.plans import reports
+from spendcast.operators import arrivals, billing, charts, filters, rollup, series
+from spendcast.operators.hierarchy_gaps import hierarchy_gaps as find_hierarchy_gaps
+from spendcast.plans import outlook, reports
 from spendcast.plans.forecast import EmptyRunError, SpendForecast, guarded_output
 from spendcast.sources.tables import SpendTables, read_folder
 from spendcast.sources.tables import scan_inputs as scan_tables
@@ -183,7 +185,10 @@ def require_rows(
 ) -> DataFrame:
     """The monthly roll-up, or an error when it or the unit catalog is empty."""
     run = run_for(spark, root, provider, as_of_month)
-    guarded_output(run)
+    try:
+        guarded_output(run)
+    finally:
+        run.monthly.unpersist()
     return run.monthly
 
 
@@ -484,11 +489,41 @@ def forecast_vs_billed(spark: SparkSession, root: str, as_of_month: int | None =
     return reports.forecast_vs_billed(run, run.tables.published_forecast)
 
 
+def reconciled_forecast(
+    spark: SparkSession, root: str, provider: str = "AWS", as_of_month: int | None = None
+) -> DataFrame:
+    return outlook.reconciled_forecast(run_for(spark, root, provider, as_of_month))
+
+
 def late_line_impact(spark: SparkSession, root: str) -> DataFrame:
     t = read_folder(spark, root)
     return billing.late_line_impact(t.chargeback, t.forecast_runs)
 
 
+def bill_as_of_run(spark: SparkSession, root: str) -> DataFrame:
+    t = read_folder(spark, root)
+    return arrivals.bill_as_of_runs(t.chargeback, t.bu_hierarchy, t.business_units, t.forecast_runs, DEFAULT_PROVIDERS)
+
+
+def probable_double_charges(spark: SparkSession, root: str) -> DataFrame:
+    return billing.probable_double_charges(read_folder(spark, root).chargeback, DEFAULT_PROVIDERS)
+
+
+def hierarchy_gaps(spark: SparkSession, root: str) -> DataFrame:
+    t = read_folder(spark, root)
+    lines = billing.usable_lines(t.chargeback, DEFAULT_PROVIDERS, "business_unit_id")
+    return find_hierarchy_gaps(t.bu_hierarchy, t.business_units, lines)
+
+
+def shared_cost_allocation(
+    spark: SparkSession, root: str, as_of_month: int | None = None, shared_unit: int = 20
+) -> DataFrame:
+    """The shared platform's cost split over the units that use the cloud."""
+    t = read_folder(spark, root)
+    lines = billing.usable_lines(t.chargeback, DEFAULT_PROVIDERS, "business_unit_id").where(F.col("month") != _as_of(as_of_month))
+    return billing.shared_cost_allocation(lines, t.business_units, shared_unit)
+
+
 # --- the stored forecast and the viewer ---------------------------------------
 
 

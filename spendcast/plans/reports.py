@@ -158,41 +158,28 @@ def validate_inputs(run: SpendForecast) -> DataFrame:
     """One row per run with the counts its guard depends on.
 
     ``ok`` is false when the roll-up or the unit catalog is empty; the job
-    then stops before writing.
+    then stops before writing. The cost lines are read once: all counts come from
+    their sums per unit and month.
     """
     units = run.tables.business_units
-    lines = exclude_open_month(run.tables.chargeback, run.as_of_month).where(
-        provider_key().isin(list(run.providers))
-    )
-    base = lines.agg(
-        F.count(F.lit(1)).alias("provider_rows"),
-        F.count_if(F.col("cost").isNull()).alias("null_cost_rows"),
-    )
-    duplicate_ids = (
-        units.groupBy("fo_business_unit_id")
-        .count()
-        .where(F.col("count") > 1)
-        .select(F.count(F.lit(1)))
-        .scalar()
-    )
-    null_total_ids = (
-        units.where((F.col("is_all_bu") == F.lit(True)) & F.col("fo_business_unit_id").isNull())
-        .select(F.count(F.lit(1)))
-        .scalar()
-    )
-    monthly_rows = run.monthly.select(F.count(F.lit(1))).scalar()
-    catalog_rows = run.catalog.select(F.count(F.lit(1))).scalar()
-    report = base.select(
-        F.lit(",".join(run.providers)).alias("csp"),
-        "provider_rows",
-        monthly_rows.alias("monthly_rows"),
-        catalog_rows.alias("catalog_rows"),
-        duplicate_ids.alias("duplicate_unit_ids"),
-        null_total_ids.alias("null_all_bu_ids"),
-        "null_cost_rows",
-    )
-    return report.withColumn(
-        "ok", (F.col("monthly_rows") > 0) & (F.col("catalog_rows") > 0)
+    sums = run.lines.groupBy("csp", "business_unit_id", "month").agg(
+        F.sum("cost").alias("cost"),
+        F.count(F.lit(1)).alias("lines"),
+        F.count_if(F.col("cost").isNull()).alias("null_costs"),
+    ).persist()
+    try:
+        lines, null_costs = sums.agg(F.sum("lines"), F.sum("null_costs")).first()
+        monthly = rollup.monthly_spend_from_partials(sums, run.tables.bu_hierarchy, units).count()
+    finally:
+        sums.unpersist()
+    null_total = (F.col("is_all_bu") == F.lit(True)) & F.col("fo_business_unit_id").isNull()
+    ids = units.groupBy("fo_business_unit_id").agg(F.count(F.lit(1)).alias("n"), F.count_if(null_total).alias("nulls"))
+    repeated, nulls = ids.agg(F.count_if(F.col("n") > 1), F.coalesce(F.sum("nulls"), F.lit(0))).first()
+    catalog = run.catalog.count()
+    return units.sparkSession.createDataFrame(
+        [(",".join(run.providers), lines or 0, monthly, catalog, repeated, nulls, null_costs or 0, monthly > 0 and catalog > 0)],
+        "csp string, provider_rows bigint, monthly_rows bigint, catalog_rows bigint, duplicate_unit_ids bigint, "
+        "null_all_bu_ids bigint, null_cost_rows bigint, ok boolean",
     )
 
 
@@ -230,16 +217,19 @@ def route_counts(run: SpendForecast) -> DataFrame:
 
 
 def preview_output(run: SpendForecast, rows: int = 5) -> DataFrame:
-    """The first ``rows`` output rows by unit and month, with the total row count."""
-    # Counted from the series' lengths, so the models aren't run for it.
-    total = run.routed.select(
-        F.coalesce(F.sum(F.col("n") + F.lit(run.config.horizon)), F.lit(0)).cast("bigint")
-    ).scalar()
-    return (
-        run.output.orderBy("fo_business_unit_id", "year_month")
-        .limit(rows)
-        .withColumn("total_rows", total)
-    )
+    """The first ``rows`` output rows by unit and month, with the total row count.
+
+    Both come from one roll-up, so the cost lines are read once.
+    """
+    run.monthly.persist()
+    try:
+        first = run.output.orderBy("fo_business_unit_id", "year_month").limit(rows)
+        # Counted from the series' lengths, so the models aren't run for it.
+        total = run.routed.agg(F.sum(F.col("n") + F.lit(run.config.horizon))).first()[0]
+        found = [(*row, total) for row in first.collect()]
+    finally:
+        run.monthly.unpersist()
+    return run.monthly.sparkSession.createDataFrame(found, first.schema.add("total_rows", "long"))
 
 
 def ordered_series(run: SpendForecast) -> DataFrame:

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import uuid
+from concurrent.futures import ThreadPoolExecutor
+from threading import Barrier
 
 import pytest
 from pyspark.sql import functions as F
@@ -19,6 +21,8 @@ STORED = [
     ("GCP", 2, "202301", 9.0, False),
     ("GCP", 2, "202301", 9.0, False),
     ("AZURE", 5, "202301", None, True),
+    ("", 5, "202301", 3.0, True),
+    (" A_b%*/='é", 5, "202301", 4.0, True),
 ]
 
 
@@ -91,3 +95,50 @@ def test_multi_provider_publish_keeps_providers_without_spend(spark, table):
     after = stored_rows(spark, path)
     assert ("AZURE", 5, "202301", None, True) in after
     assert any(r[0] == "GCP" for r in after)
+
+
+def test_runs_that_overlap_lose_no_rows(spark, scratch):
+    org = tables(spark, [*LINES, *((1000 + k, csp, *rest) for k, (_, _, *rest) in enumerate(LINES) for csp in ("azure", "gcp"))], UNITS, HIERARCHY, STORED)
+    name = f"forecast_{uuid.uuid4().hex}"
+    forecast_table.create_table(org.published_forecast, name)
+    written = Barrier(3)
+
+    def run(provider):
+        rows = SpendForecast(org, 202404, [provider]).output
+        folder = forecast_table.write_version(rows, name)
+        written.wait(timeout=300)  # no run switches before all have written
+        forecast_table.switch_partitions(spark, name, folder)
+        return [tuple(row) for row in rows.collect()]
+
+    with ThreadPoolExecutor(3) as pool:
+        new = [row for rows in pool.map(run, ["AWS", "AZURE", "GCP"]) for row in rows]
+    assert {row[0] for row in new} == {"AWS", "AZURE", "GCP"}
+    others = [row for row in STORED if row[0] not in ("AWS", "AZURE", "GCP")]
+    assert stored_rows(spark, name) == sorted([*new, *others], key=str)
+
+
+def test_a_publish_in_the_middle_of_another_stays(spark, scratch):
+    org = tables(spark, LINES, UNITS, HIERARCHY, STORED)
+    name = f"forecast_{uuid.uuid4().hex}"
+    forecast_table.create_table(org.published_forecast, name)
+    new = spark.createDataFrame([("AZURE", 6, "202401", 7.0, True), ("OCI", 6, "202401", 8.0, True)], org.published_forecast.schema)
+    folder = forecast_table.write_version(SpendForecast(org, 202404).output, name)
+    forecast_table.replace_providers(new, name)
+    before = spark.table(name).where("csp = 'AWS'").count()
+    forecast_table.switch_partitions(spark, name, folder)
+    after = stored_rows(spark, name)
+    assert before == 2 and ("AZURE", 6, "202401", 7.0, True) in after and ("OCI", 6, "202401", 8.0, True) in after
+    assert [row for row in after if row[0] == "AWS"] == sorted(tuple(row) for row in SpendForecast(org, 202404).output.collect())
+
+
+def test_replaced_folders_are_listed_and_no_longer_read(spark, scratch):
+    org = tables(spark, LINES, UNITS, HIERARCHY, STORED)
+    name = f"forecast_{uuid.uuid4().hex}"
+    forecast_table.create_table(org.published_forecast, name)
+    assert forecast_table.replaced_folders(spark, name) == []
+    for _ in range(2):
+        publish(SpendForecast(org, 202404), name)
+    replaced = forecast_table.replaced_folders(spark, name)
+    assert len(replaced) == 2 and all(folder.endswith("provider=p-AWS") for folder in replaced)
+    read = {row["file"].rsplit("/", 1)[0] for row in spark.table(name).selectExpr("_metadata.file_path file").collect()}
+    assert not any(folder.endswith(old.split(":", 1)[-1].lstrip("/")) for folder in read for old in replaced)
