@@ -2,31 +2,20 @@
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from spendcast.shared import kept, shared_folder
+
+__all__ = ["kept", "measured", "shared_folder", "table"]
+
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The table stored as ``<folder>/<name>.parquet``."""
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
-def shared_folder(spark: SparkSession) -> str:
-    """The session's checkpoint folder, which the driver and all executors reach.
-
-    A session on one machine may leave it unset and then gets a temporary
-    folder; on a cluster, an unset folder is an error.
-    """
-    context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        if context.master != "local" and not context.master.startswith("local["):
-            raise ValueError("set spark.checkpoint.dir to a folder that the whole cluster shares")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="checkpoints-"))
-    return context.getCheckpointDir()
-
-
 def measured(frame: DataFrame) -> DataFrame:
     """``frame`` written to the shared folder as Parquet and read again.
 
@@ -36,10 +25,3 @@ def measured(frame: DataFrame) -> DataFrame:
     path = f"{shared_folder(frame.sparkSession)}/measured-{uuid.uuid4().hex}"
     frame.write.parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
-
-
-def kept(frame: DataFrame) -> DataFrame:
-    """``frame`` written to the shared folder, so that later stages, or a retry
-    after a lost executor, read it instead of computing it again."""
-    shared_folder(frame.sparkSession)
-    return frame.checkpoint()
