@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import random
+
 from odd_rows import PROSE, no_documents, odd_documents
 
-from spendcast.llm.decontamination import find_contamination
+from spendcast.llm import decontamination
+from spendcast.llm.decontamination import WIDTH, find_contamination
 
 QUESTION = "A farmer called Anna has 12 sheep and sells 5 sheep to her brother Tom for 40 dollars so how much does Anna get for each one?"
-ITEMS = [(1, QUESTION), (2, "Too short to tell."), (3, None), (4, ""), (1, QUESTION)]
+ITEMS = [(1, QUESTION), (2, "Too short."), (3, None), (4, ""), (1, QUESTION)]
 
 
 def found(spark, texts, items=ITEMS):
@@ -21,7 +24,7 @@ def test_finds_copies_and_changed_questions_only(spark):
     mixed_up = QUESTION.replace("does Anna get", "does Maria get")  # two people where the question has one, all else copied
     rows = found(spark, [
         f"{PROSE} {QUESTION} {PROSE}", changed, mixed_up.replace("called Anna", "called Ben"), QUESTION.upper(), QUESTION.replace(" ", "!! "),
-        " ".join(QUESTION.split()[:6]), "Too short to tell.", PROSE * 3, (PROSE + "\n") * 5000 + QUESTION,
+        " ".join(QUESTION.split()[:6]), "Too short.", PROSE * 3, (PROSE + "\n") * 5000 + QUESTION,
     ])
     assert set(rows) == {(100, 1), (101, 1), (102, 1), (103, 1), (104, 1), (108, 1)}
     assert rows[100, 1].matched_words == len(QUESTION.split()) and rows[100, 1].changed_words == 0
@@ -68,6 +71,63 @@ def test_counts_the_longest_match_of_two(spark):
     assert rows[100, 1].matched_words == len(QUESTION.split())
 
 
+def test_short_questions_count_when_repeated_whole(spark):
+    items = [
+        (1, "Who wrote the famous tragedy about the prince of Denmark?"), (2, "How far is the moon?"),
+        (3, "If Tom has 3 apples and eats 2, how many remain?"), (4, "What is 12 times 12?"),
+    ]
+    rows = found(spark, [
+        f"{PROSE} who wrote the famous tragedy about the prince of Denmark {PROSE}", "Who wrote the famous tragedy about the prince?",
+        f"{PROSE} How far is the moon? Far.", "How far is the sun?", "If Ana Maria has 7 apples and eats 4, how many remain?",
+        "what is 12 times 12", "What is 13 times 13?", "how far is the", PROSE * 5,
+    ], items)
+    assert set(rows) == {(100, 1), (102, 2), (104, 3), (105, 4)}
+    assert (rows[100, 1].matched_words, rows[100, 1].place) == (10, len(PROSE.split()))
+
+
+def test_names_and_quantities_may_have_other_numbers_of_words(spark):
+    question = "so when Ana buys 5 apples and 7 pears for Élise on some day how much does she pay"
+    assert set(found(spark, [
+        question.replace("Ana", "Mary Ann").replace("7", "9"), question.replace("5", "5 kg").replace("7", "8"),
+        question.replace("Élise", "Jean Paul Marat").replace("5", "6"), question.replace("apples", "plums").replace("pears", "figs").replace("day", "night"),
+    ], [(1, question)])) == {(100, 1), (101, 1), (102, 1)}
+
+
+def test_work_on_tables_of_numbers_grows_with_their_length(spark):
+    item = "Find the mean of " + ", ".join(str(7 * k % 90) for k in range(40))
+    numbers = spark.createDataFrame([(1, " ".join(str(k * k % 977) for k in range(200_000)))], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(1, item)], "item_id long, text string")
+    assert decontamination.template_windows(numbers.withColumnRenamed("doc_id", "id")).count() == 0
+    assert find_contamination(numbers, benchmark).count() == 0
+
+
+def test_copied_passages_equal_those_of_a_plain_comparison(spark):
+    draw = random.Random(11)
+    text = lambda n: [draw.choice("ab cd ef gh ij kl".split()) + str.lower(draw.choice("XYZ")) for _ in range(n)]
+    items = [text(draw.randrange(4, 40)) for _ in range(12)]
+    texts = []
+    for _ in range(60):
+        item = draw.choice(items)
+        first = draw.randrange(len(item))
+        part = item[first : first + draw.randrange(1, 40)] if draw.random() < 0.7 else list(item)
+        if draw.random() < 0.3:
+            part[len(part) // 2] = "other"
+        texts.append(text(5) + part + text(5))
+
+    def copied(item, words):
+        width = min(WIDTH, len(item))
+        places = {}
+        for at in range(len(words) - width + 1):
+            for place in range(len(item) - width + 1):
+                if words[at : at + width] == item[place : place + width]:
+                    places.setdefault(at - place, set()).update(range(place, place + width))
+        return max((len(x) for x in places.values() if len(x) >= 13 or len(x) == len(item)), default=0)
+
+    rows = found(spark, [" ".join(words) for words in texts], [(k, " ".join(item)) for k, item in enumerate(items)])
+    expected = {(100 + d, k): n for d, words in enumerate(texts) for k, item in enumerate(items) if (n := copied(item, words))}
+    assert {key: row.matched_words for key, row in rows.items()} == expected and len(expected) > 20
+
+
 def test_empty_tables(spark):
     benchmark = spark.createDataFrame(ITEMS, "item_id long, text string")
     assert find_contamination(no_documents(spark), benchmark).count() == 0
