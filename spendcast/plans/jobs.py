@@ -495,6 +495,18 @@ def reconciled_forecast(
     return outlook.reconciled_forecast(run_for(spark, root, provider, as_of_month))
 
 
+def spend_level_shifts(spark: SparkSession, root: str, as_of_month: int | None = None) -> DataFrame:
+    return outlook.spend_level_shifts(run_for(spark, root, as_of_month=as_of_month, providers=DEFAULT_PROVIDERS))
+
+
+def forecast_intervals(
+    spark: SparkSession, root: str, as_of_month: int | None = None, cutoff_months: tuple[int, ...] | None = None
+) -> DataFrame:
+    """Ranges for the forecasts of the open month's year and, to check them, for those of a year before."""
+    run = run_for(spark, root, as_of_month=as_of_month, providers=DEFAULT_PROVIDERS)
+    return outlook.forecast_intervals(run, cutoff_months or (run.as_of_month - 100, run.as_of_month))
+
+
 def late_line_impact(spark: SparkSession, root: str) -> DataFrame:
     t = read_folder(spark, root)
     return billing.late_line_impact(t.chargeback, t.forecast_runs)
