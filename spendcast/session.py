@@ -30,8 +30,7 @@ def recommended_conf(total_cores: int) -> dict[str, str]:
         "spark.sql.files.maxPartitionBytes": "256m",
         "spark.sql.session.timeZone": "UTC",
         "spark.sql.sources.partitionOverwriteMode": "dynamic",
-        # The streaming roll-up checkpoints each micro-batch's merge; clean
-        # those files once the merged frame is no longer referenced.
+        # Clean checkpoint files once the frame kept in them is no longer referenced.
         "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     }
 
