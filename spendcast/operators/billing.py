@@ -116,6 +116,26 @@ def shared_cost_allocation(lines: DataFrame, units: DataFrame, shared_unit: int)
     return split.unionByName(unsplit).withColumn("total_cost", (F.col("own_cost") + F.col("shared_cost")).cast("decimal(28,2)"))
 
 
+def suggest_missing_units(lines: DataFrame, hierarchy: DataFrame, units: DataFrame) -> DataFrame:
+    """A unit for every line that has none in the hierarchy: the one with the most other lines of its account.
+
+    ``lines`` are clean cost lines. A line without a unit, with one that the hierarchy doesn't
+    know, or with a bucket of unallocated spend gets ``suggested_bu_id``, ties to the lower id, the number
+    of lines that speak for it and their share of the account's lines that have a unit.
+    """
+    members = hierarchy.select(F.col("bu_id").alias("business_unit_id")).distinct()
+    buckets = units.where("is_unallocated_bu").select(F.col("fo_business_unit_id").alias("business_unit_id"))
+    known = members.join(buckets, "business_unit_id", "left_anti")
+    account = ["csp", "account_id"]
+    votes = lines.groupBy(*account, "business_unit_id").agg(F.count(F.lit(1)).alias("n")).join(known, "business_unit_id", "left_semi")
+    best = F.max(F.struct("n", (-F.col("business_unit_id")).alias("id"))).alias("best")
+    accounts = votes.groupBy(*account).agg(best, F.sum("n").alias("all_lines"))
+    return lines.join(known, "business_unit_id", "left_anti").join(accounts, account, "left").select(
+        "line_id", *account, "business_unit_id", "month", "cost", (-F.col("best.id")).alias("suggested_bu_id"),
+        F.coalesce("best.n", F.lit(0)).alias("evidence_lines"), (F.col("best.n") / F.col("all_lines")).alias("confidence"),
+    )
+
+
 def late_line_impact(lines: DataFrame, runs: DataFrame) -> DataFrame:
     """Per provider and month, the cost that arrived after the month's first forecast was published.
 

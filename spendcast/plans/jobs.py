@@ -10,16 +10,18 @@ as a scheduled run would use them; pass both to reproduce a past run.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendcast.config import DEFAULT_PROVIDERS, ForecastConfig
 from spendcast.functions.dates import yyyymm_to_ordinal
-from spendcast.operators import arrivals, billing, charts, filters, rollup, series
+from spendcast.operators import arrivals, billing, charts, cost_summaries, filters, rollup, series
 from spendcast.operators.hierarchy_gaps import hierarchy_gaps as find_hierarchy_gaps
 from spendcast.plans import outlook, reports
 from spendcast.plans.forecast import EmptyRunError, SpendForecast, guarded_output
+from spendcast.shared import shared_folder
 from spendcast.sources.tables import SpendTables, read_folder
 from spendcast.sources.tables import scan_inputs as scan_tables
 
@@ -536,6 +538,20 @@ def shared_cost_allocation(
     return billing.shared_cost_allocation(lines, t.business_units, shared_unit)
 
 
+def suggest_missing_units(spark: SparkSession, root: str) -> DataFrame:
+    t = read_folder(spark, root)
+    lines = billing.usable_lines(t.chargeback, DEFAULT_PROVIDERS, "account_id", "business_unit_id")
+    return billing.suggest_missing_units(lines, t.bu_hierarchy, t.business_units)
+
+
+def cost_quantiles(spark: SparkSession, root: str, summaries: str | None = None) -> DataFrame:
+    """Quantiles of usage costs per month and year; the monthly summaries go to a new folder, by default a shared one."""
+    summaries = summaries or f"{shared_folder(spark)}/cost-summaries-{uuid.uuid4().hex}"
+    lines = billing.usable_lines(read_folder(spark, root).chargeback, DEFAULT_PROVIDERS, "service", "line_type")
+    cost_summaries.write_summaries(lines.where("line_type = 'Usage'"), summaries)
+    return cost_summaries.cost_quantiles(spark, summaries)
+
+
 # --- the stored forecast and the viewer ---------------------------------------
 
 
