@@ -216,7 +216,7 @@ def train(texts: pa.Array, labels: np.ndarray, steps: int = 350, batch: int = 25
     """A network for whole texts and their labels; without labels of both kinds it scores their smoothed share."""
     network = Network.fresh(seed)
     if len(np.unique(labels)) < 2:
-        share = (labels.sum() + 0.5) / (len(labels) + 1)
+        share = (labels.sum() + 0.25) / (len(labels) + 1)  # without any labels, nothing is called toxic
         return replace(network, scale=(0.0, float(np.log(share / (1 - share)))))
     of, draw = read(*utf8(texts)), np.random.default_rng(seed)
     toxic = labels[of.text] > 0

@@ -89,3 +89,8 @@ def test_scores_odd_documents(spark):
     assert len(scores) == 13 and all(0 <= s <= 1 for s in scores)
     none = toxicity.fit_toxicity(no_documents(spark), labels)
     assert no_documents(spark).select(toxicity.toxicity_score(none, F.col("text"))).count() == 0
+
+
+def test_without_labels_nothing_is_toxic():
+    network = toxicity.train(pa.array([], pa.string()), np.zeros(0))
+    assert (network.score(pa.array(["any text", "", None])) < 0.5).all()
