@@ -9,8 +9,9 @@ Four kinds of candidates are looked for. The first three are always reported:
 
 A string of the last kind may be anything, so its spread through the corpus
 decides. Candidates are hashed and counted by the distinct repositories and
-owners that hold them: what many owners have is a copied example, what stays
-with one or a few owners looks live and is reported too.
+owners that hold them. What many owners have is a copied example, and so is what
+several owners have in many repositories. What one owner alone has, in however many
+repositories, or a few owners in a few, looks live and is reported too.
 """
 
 from __future__ import annotations
@@ -47,6 +48,8 @@ KINDS = (*ALWAYS, OPAQUE)
 
 #: From this many owners on, a candidate counts as a copied example.
 EXAMPLE_OWNERS = 5
+#: From this many repositories on, it does if they belong to more than one owner.
+EXAMPLE_REPOSITORIES = 20
 #: What takes the place of a secret in a redacted text.
 MASK = "[secret removed]"
 
@@ -94,7 +97,8 @@ def find_secrets(documents: DataFrame, repository: Column, owner: Column) -> tup
         )
     )
     spread = _distinct(candidates, "repository", "repositories").join(_distinct(candidates, "owner", "owners"), "secret_hash")
-    reported = F.col("kind").isin([kind.name for kind in ALWAYS]) | (F.col("owners") < EXAMPLE_OWNERS)
+    copied = (F.col("owners") >= EXAMPLE_OWNERS) | (F.col("owners") > 1) & (F.col("repositories") >= EXAMPLE_REPOSITORIES)
+    reported = F.col("kind").isin([kind.name for kind in ALWAYS]) | ~copied
     return scanned.select("row", "doc_id", "text_hash"), candidates.join(spread, "secret_hash").select(
         "row", "kind", "start", "end", "secret", "repositories", "owners", reported.alias("reported")
     )

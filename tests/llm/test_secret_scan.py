@@ -49,6 +49,16 @@ def test_spread_tells_live_strings_from_examples(spark):
     assert all(spans[110 + k] == "" for k in range(7))
 
 
+def test_owners_and_repositories_decide_together(spark):
+    # Strings made up for the test, by owners and by repositories of each.
+    spread = {"q7Xk29LmPz0RtVb84NcYw1Aa": (1, 30), "q7Xk29LmPz0RtVb84NcYw1Bb": (2, 15), "q7Xk29LmPz0RtVb84NcYw1Cc": (2, 3), "q7Xk29LmPz0RtVb84NcYw1Dd": (5, 1)}
+    rows = [(k, f"see {secret}", f"{owner}", f"{owner}/{k}") for secret, (owners, each) in spread.items() for owner in range(owners) for k in range(each)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string, owner string, repository string")
+    _, found = secret_scan.find_secrets(frame, repository=F.col("repository"), owner=F.col("owner"))
+    got = {tuple(r) for r in found.select("secret", "owners", "repositories", "reported").collect()}
+    assert got == {(secret, owners, owners * each, live) for (secret, (owners, each)), live in zip(spread.items(), [True, False, True, False])}
+
+
 def test_redacts_reported_secrets_only(spark):
     frame = documents(spark)
     masked = secret_scan.redact(frame, repository=F.col("doc_id"), owner=F.col("source"))
