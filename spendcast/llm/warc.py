@@ -29,7 +29,7 @@ import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import Column, DataFrame, functions as F
 
-from spendcast.llm.storage import kept, measured
+from spendcast.llm.storage import kept, measured, parted
 
 #: Lines in a compressed block of the index.
 BLOCK_LINES = 1000
@@ -137,7 +137,11 @@ def write_archive(pages: DataFrame, folder: str, least_bytes: int = 0) -> Archiv
         rows.where(F.octet_length("payload") >= least_bytes).groupBy("digest")
         .agg(F.max("page_id").alias("original"), F.count("*").alias("n")).where("n > 1").drop("n")
     )
-    captures = kept(rows.join(repeated, "digest", "left").mapInArrow(write_records, "key string, name string, offset long, length long"))
+    # Only pages that may share their payload with others are joined with the list of such payloads.
+    hashed = F.xxhash64("digest").alias("hash")
+    alone, shared = parted(rows.select("*", hashed), "hash", repeated.select(hashed))
+    found = alone.withColumn("original", F.lit(None).cast("long")).unionByName(shared.join(repeated, "digest", "left"))
+    captures = kept(found.mapInArrow(write_records, "key string, name string, offset long, length long"))
 
     def write_index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         where, path = store(folder)
