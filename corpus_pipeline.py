@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from spendcast.llm import decontamination, packing, quality, secret_scan, simhash
 from spendcast.llm.jobs import GOOD, SHINGLE_WORDS, SIMHASH_BITS, pieces_with_checksum
-from spendcast.llm.storage import measured, shared_folder, table
+from spendcast.llm.storage import measured, parted, shared_folder, table
 
 
 def row_hash() -> Column:
@@ -22,6 +22,11 @@ def row_hash() -> Column:
     return F.xxhash64("doc_id", "text")
 
 
+def keyed(documents: DataFrame) -> DataFrame:
+    """Each document as a whole, beside its hash."""
+    return documents.select(row_hash().alias("row"), F.struct(*documents.columns).alias("document"))
+
+
 def keep_good(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
     """Drop the documents that the quality model rejects."""
     model = quality.fit_quality(documents, table(spark, folder, "labels"))
@@ -34,17 +39,18 @@ def keep_first_copies(spark: SparkSession, documents: DataFrame, folder: str) ->
     found = simhash.near_duplicates(documents, SHINGLE_WORDS, SIMHASH_BITS, key)
     rows = found.groupBy(F.col("doc_id.row").alias("row"), (F.col("doc_id") == F.col("component_id")).alias("first")).count()
     listed = measured(rows.where("not first or count > 1").select("row", "first"))
-    keyed = documents.select(row_hash().alias("row"), F.struct(*documents.columns).alias("document"))
-    # Only rows that come more than once are shuffled with their texts.
-    repeated = keyed.join(listed.where("first"), "row", "left_semi").dropDuplicates(["row"])
-    return keyed.join(listed, "row", "left_anti").union(repeated).select("document.*")
+    # Only rows that may be listed are shuffled with their texts.
+    single, others = parted(keyed(documents), "row", listed)
+    firsts = others.join(listed.where("not first"), "row", "left_anti").dropDuplicates(["row"])
+    return single.union(firsts).select("document.*")
 
 
 def drop_benchmark_leaks(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
     """Drop the documents that repeat a benchmark question."""
     found = decontamination.find_contamination(documents.select(row_hash().alias("doc_id"), "text"), table(spark, folder, "benchmark"))
-    leaks = measured(found.select(F.col("doc_id").alias("leak")).distinct())
-    return documents.join(leaks, row_hash() == F.col("leak"), "left_anti")
+    leaks = measured(found.select(F.col("doc_id").alias("row")).distinct())
+    clean, others = parted(keyed(documents), "row", leaks)
+    return clean.union(others.join(leaks, "row", "left_anti")).select("document.*")
 
 
 def mask_secrets(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
