@@ -5,35 +5,25 @@ with the declared schema and keeps its progress in a checkpoint folder, so
 it can be stopped and restarted any number of times without losing or
 repeating a line.
 
-Both keep sums per (provider, unit, month) as streaming state, with no
-watermark: a line updates its month however late it arrives, and the state
-holds one row per key, bounded by providers x units x months rather than by
-the number of lines.
-
-Each micro-batch sees only the keys it changed. It appends their new sums, with
-its batch id, to a partials table partitioned by month, and the newest sum of a
-key is the valid one. Stored sums are never overwritten, so a stop at any point
-loses none of them. The roll-up stream then rewrites the months those keys
-belong to, and the forecast refresh republishes the providers they belong to,
-both from stored sums. A replayed batch appends the same sums again and writes
-the same output again, so each batch takes effect exactly once.
+The roll-up and the refresh keep one sum per (provider, unit, month), with no
+watermark: a line updates its month however late it arrives. The sums are bounded by
+providers x units x months rather than by the number of lines.
+
+Each micro-batch adds its lines to the sums that the batch before left and writes the
+result beside them, in few files whatever the number of months. The two folders are
+written in turn, so a stop at any point loses no sum, and a batch that runs again
+begins from the same sums and counts no line twice. The roll-up stream then rewrites
+the months that the batch touched, and the forecast refresh republishes the providers
+that it touched, both from the stored sums.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import (
-    DecimalType,
-    IntegerType,
-    LongType,
-    StringType,
-    StructField,
-    StructType,
-)
 
 from spendcast.config import DEFAULT_PROVIDERS, ForecastConfig
 from spendcast.operators.filters import provider_lines
@@ -90,28 +80,21 @@ def ingest(
     )
 
 
-def _partials(
-    spark: SparkSession,
-    source_dir: str,
-    providers: Iterable[str],
-    as_of_month: int,
-    max_files_per_trigger: int | None,
-) -> DataFrame:
-    lines = read_cost_stream(spark, source_dir, max_files_per_trigger).select(
-        "csp", "business_unit_id", "month", "cost"
-    )
-    return costs_by_unit_month(provider_lines(lines, providers, as_of_month))
+#: The cost so far of each key, and the last batch that had lines of it.
+SUMS = "csp string, business_unit_id bigint, month int, cost decimal(38,2), batch_id bigint"
 
 
-PARTIALS = StructType(
-    [
-        StructField("csp", StringType()),
-        StructField("business_unit_id", LongType()),
-        StructField("month", IntegerType()),
-        StructField("cost", DecimalType(38, 2)),
-        StructField("batch_id", LongType()),
-    ]
-)
+def _add_to_sums(spark: SparkSession, lines: DataFrame, checkpoint_dir: str, batch_id: int) -> DataFrame:
+    """The sums of all lines up to this batch, as stored for the next one."""
+    sums = f"{checkpoint_dir.rstrip('/')}/sums"
+    added = costs_by_unit_month(lines).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+    if batch_id:
+        added = added.unionByName(spark.read.schema(SUMS).parquet(f"{sums}/{(batch_id - 1) % 2}"))
+    now = added.groupBy("csp", "business_unit_id", "month").agg(
+        F.sum("cost").cast("decimal(38,2)").alias("cost"), F.max("batch_id").alias("batch_id")
+    )
+    now.write.mode("overwrite").parquet(f"{sums}/{batch_id % 2}")
+    return spark.read.schema(SUMS).parquet(f"{sums}/{batch_id % 2}")
 
 
 def _by_month(df: DataFrame, path: str, mode: str) -> None:
@@ -129,19 +112,28 @@ def _by_month(df: DataFrame, path: str, mode: str) -> None:
     )
 
 
-def _add_partials(changed: DataFrame, partials_dir: str, batch_id: int) -> None:
-    """Store the new sums of the keys that a micro-batch touched."""
-    rows = changed.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-    _by_month(rows.select(*PARTIALS.fieldNames()), partials_dir, "append")
-
-
-def _read_partials(spark: SparkSession, partials_dir: str, months: list[int] | None = None) -> DataFrame:
-    """The valid sum of every key, or of the keys of some months, whose folders alone are then read."""
-    rows = spark.read.schema(PARTIALS).parquet(partials_dir)
-    if months is not None:
-        rows = rows.where(F.col("month").isin(months))
-    return rows.groupBy("csp", "business_unit_id", "month").agg(
-        F.max_by("cost", "batch_id").alias("cost")
+def _start(
+    spark: SparkSession,
+    source_dir: str,
+    providers: Iterable[str],
+    as_of_month: int,
+    publish: Callable[[DataFrame, int], None],
+    checkpoint_dir: str,
+    max_files_per_trigger: int | None,
+    trigger: dict | None,
+) -> StreamingQuery:
+    """Run ``publish`` for the sums after each micro-batch."""
+    lines = read_cost_stream(spark, source_dir, max_files_per_trigger).select(
+        "csp", "business_unit_id", "month", "cost"
+    )
+    return (
+        provider_lines(lines, providers, as_of_month)
+        .writeStream.foreachBatch(
+            lambda batch, batch_id: publish(_add_to_sums(spark, batch, checkpoint_dir, batch_id), batch_id)
+        )
+        .option("checkpointLocation", checkpoint_dir)
+        .trigger(**_trigger(trigger))
+        .start()
     )
 
 
@@ -161,36 +153,23 @@ def monthly_spend_stream(
     ``tables`` supplies the static unit dimension and hierarchy. The result
     is partitioned by month; a micro-batch rewrites only the
     months its lines touched, late months included. The job keeps its sums
-    per (provider, unit, month) in the ``partials`` folder of
+    per (provider, unit, month) in the ``sums`` folder of
     ``checkpoint_dir``, as they are part of its progress.
     """
-    partials_dir = f"{checkpoint_dir.rstrip('/')}/partials"
-    spark.createDataFrame([], PARTIALS).write.mode("append").parquet(partials_dir)
-
-    def publish(changed: DataFrame, batch_id: int) -> None:
-        changed = changed.persist()
-        try:
-            if changed.isEmpty():
-                return
-            _add_partials(changed, partials_dir, batch_id)
-            # At most one row per calendar month.
-            months = [r["month"] for r in changed.select("month").distinct().collect()]
+
+    def publish(sums: DataFrame, batch_id: int) -> None:
+        # At most one row per calendar month.
+        touched = sums.where(F.col("batch_id") == batch_id).select("month").distinct().collect()
+        if touched:
             monthly = monthly_spend_from_partials(
-                _read_partials(spark, partials_dir, months),
+                sums.where(F.col("month").isin([r["month"] for r in touched])).drop("batch_id"),
                 tables.bu_hierarchy,
                 tables.business_units,
             )
             _by_month(monthly, result_dir, "overwrite")
-        finally:
-            changed.unpersist()
 
-    return (
-        _partials(spark, source_dir, providers, as_of_month, max_files_per_trigger)
-        .writeStream.outputMode("update")
-        .foreachBatch(publish)
-        .option("checkpointLocation", checkpoint_dir)
-        .trigger(**_trigger(trigger))
-        .start()
+    return _start(
+        spark, source_dir, providers, as_of_month, publish, checkpoint_dir, max_files_per_trigger, trigger
     )
 
 
@@ -213,37 +192,22 @@ def forecast_refresh_stream(
 ) -> StreamingQuery:
     """Republish the forecasts of the providers a micro-batch touched.
 
-    The changed sums are added to the ``partials`` folder of ``checkpoint_dir``; each touched
-    provider is then forecast from all of its stored sums and its rows in
+    The job keeps its sums in the ``sums`` folder of ``checkpoint_dir``; each touched
+    provider is forecast from all of them and its rows in
     the table at ``table_path`` are replaced. Rows of other provider values
     stay as stored.
     """
-    providers = tuple(providers)
-    partials_dir = f"{checkpoint_dir.rstrip('/')}/partials"
-    spark.createDataFrame([], PARTIALS).write.mode("append").parquet(partials_dir)
-
-    def publish(changed: DataFrame, batch_id: int) -> None:
-        changed = changed.persist()
-        try:
-            if changed.isEmpty():
-                return
-            _add_partials(changed, partials_dir, batch_id)
-            # At most one row per requested provider.
-            touched = [r["csp"] for r in changed.select("csp").distinct().collect()]
-            sums = _read_partials(spark, partials_dir).where(F.col("csp").isin(touched))
-            run = SpendForecast.from_partials(sums, tables, as_of_month, touched, config)
+
+    def publish(sums: DataFrame, batch_id: int) -> None:
+        # At most one row per requested provider.
+        touched = [r["csp"] for r in sums.where(F.col("batch_id") == batch_id).select("csp").distinct().collect()]
+        if touched:
+            run = SpendForecast.from_partials(sums.drop("batch_id"), tables, as_of_month, touched, config)
             try:
                 forecast_table.replace_providers(guarded_output(run), table_path)
             finally:
                 run.monthly.unpersist()
-        finally:
-            changed.unpersist()
 
-    return (
-        _partials(spark, source_dir, providers, as_of_month, max_files_per_trigger)
-        .writeStream.outputMode("update")
-        .foreachBatch(publish)
-        .option("checkpointLocation", checkpoint_dir)
-        .trigger(**_trigger(trigger))
-        .start()
+    return _start(
+        spark, source_dir, providers, as_of_month, publish, checkpoint_dir, max_files_per_trigger, trigger
     )

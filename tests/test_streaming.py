@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import shutil
 from collections import Counter
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from spend_rows import tables
@@ -54,6 +56,22 @@ def test_streaming_rollup_equals_batch(spark, scratch):
     assert Counter(map(tuple, streamed.collect())) == Counter(map(tuple, batch.collect()))
 
 
+@pytest.mark.parametrize("refresh", [False, True])
+def test_stored_sums_do_not_grow_with_months_or_batches(spark, scratch, refresh):
+    org = tables(spark, [], UNITS, HIERARCHY, [("AWS", 2, "202301", 1.0, False)])
+    source, result, checkpoint = (f"{scratch}/{name}" for name in ("source", "result", "ck"))
+    if refresh:
+        forecast_table.create_table(org.published_forecast, result)
+    stream = streaming.forecast_refresh_stream if refresh else streaming.monthly_spend_stream
+    lines = [cost(k, "AWS", 2, 202301 + k, 10) for k in range(12)]
+    for _ in range(3):
+        spark.createDataFrame(lines, schemas.CHARGEBACK).coalesce(1).write.mode("append").parquet(source)
+        stream(spark, source, org, result, checkpoint, 202404, ["AWS"]).awaitTermination()
+    stored = [pq.read_metadata(path).num_rows for path in Path(checkpoint).rglob("*.parquet")]
+    assert sum(stored) <= 2 * len(lines)
+    assert sum(rows > 0 for rows in stored) < len(lines)
+
+
 def test_a_stop_between_removing_and_writing_a_month_loses_nothing(spark, scratch, monkeypatch):
     org = tables(spark, [], UNITS, HIERARCHY)
     source, result, checkpoint = (f"{scratch}/{name}" for name in ("source", "monthly", "ck"))
