@@ -9,6 +9,7 @@ one system per month. It is solved by conjugate gradients: a step needs the resi
 summed per roll-up and handed back to the members, two joins with the hierarchy, and a few
 sums over all. No matrix is built. As no eigenvalue is below 1, the residual's length
 bounds the error of ``x``. A roll-up of everything is not joined but added as a sum over all.
+The joins are shuffled: a broadcast would send the hierarchy through the driver in every step.
 """
 
 from __future__ import annotations
@@ -30,12 +31,12 @@ def _per_month(values: dict, otherwise: float = 0.0) -> Column:
 
 def _summed(values: DataFrame, members: DataFrame, name: str) -> DataFrame:
     """``name`` of the units summed per roll-up and month."""
-    return values.join(members, "unit").groupBy("root", "month").agg(F.sum(name).alias(name))
+    return values.join(members.hint("merge"), "unit").groupBy("root", "month").agg(F.sum(name).alias(name))
 
 
 def _handed_down(sums: DataFrame, members: DataFrame, name: str) -> DataFrame:
     """Each unit's share in the roll-ups' values: one row per roll-up above it."""
-    return sums.join(members, "root").select("unit", "month", name)
+    return sums.join(members.hint("merge"), "root").select("unit", "month", name)
 
 
 def reconcile(own: DataFrame, rollups: DataFrame, members: DataFrame, everything: DataFrame) -> DataFrame:
@@ -48,7 +49,7 @@ def reconcile(own: DataFrame, rollups: DataFrame, members: DataFrame, everything
     members = kept(members.join(rollups.select("root").distinct(), "root", "left_semi"))
     own, rollups, everything = kept(own), kept(rollups), kept(everything)
     sums = _summed(own, members, "base").withColumnRenamed("base", "now")
-    gaps = rollups.join(sums, ["root", "month"], "left").select("root", "month", (F.col("base") - F.coalesce("now", F.lit(0.0))).alias("r"))
+    gaps = rollups.join(sums.hint("merge"), ["root", "month"], "left").select("root", "month", (F.col("base") - F.coalesce("now", F.lit(0.0))).alias("r"))
     totals = {row["month"]: row["base"] for row in own.groupBy("month").agg(F.sum("base").alias("base")).collect()}
     over = {row["month"]: (row["n"], row["base"]) for row in everything.groupBy("month").agg(F.count("*").alias("n"), F.sum("base").alias("base")).collect()}
     copies = {month: over.get(month, (0, 0.0))[0] for month in totals}  # roll-ups of everything
@@ -83,12 +84,12 @@ def reconcile(own: DataFrame, rollups: DataFrame, members: DataFrame, everything
         state = state.withColumns({"x": F.col("x") + along * F.col("p"), "r": F.col("r") - along * F.col("s")})
 
     solved = state.select("unit", "month", F.col("x").alias("reconciled"))
-    both = own.withColumnRenamed("base", "b").join(solved.withColumnsRenamed({"unit": "_unit", "month": "_month"}), F.col("unit").eqNullSafe(F.col("_unit")) & (F.col("month") == F.col("_month")))
+    both = own.withColumnRenamed("base", "b").join(solved.withColumnsRenamed({"unit": "_unit", "month": "_month"}).hint("merge"), F.col("unit").eqNullSafe(F.col("_unit")) & (F.col("month") == F.col("_month")))
     all_units = solved.groupBy("month").agg(F.sum("reconciled").alias("reconciled"))
     level = lambda name: F.lit(name).alias("level")
     return (
         both.select(level("own"), F.col("unit").alias("bu_id"), "month", F.col("b").alias("base"), "reconciled")
-        .unionByName(rollups.join(_summed(solved, members, "reconciled"), ["root", "month"], "left").select(
+        .unionByName(rollups.join(_summed(solved, members, "reconciled").hint("merge"), ["root", "month"], "left").select(
             level("rollup"), F.col("root").alias("bu_id"), "month", "base", F.coalesce("reconciled", zero).alias("reconciled")))
         .unionByName(everything.join(all_units, "month", "left").select(
             level("rollup"), F.col("root").alias("bu_id"), "month", "base", F.coalesce("reconciled", zero).alias("reconciled")))

@@ -7,7 +7,7 @@ import random
 import numpy as np
 import pytest
 
-from spendcast.operators.reconcile import reconcile
+from spendcast.operators.reconcile import _handed_down, _summed, reconcile
 
 
 def frames(spark, own, rollups, members, everything):
@@ -42,3 +42,12 @@ def test_forecasts_that_add_up_stay(spark):
     own, members = [(1, 1, 10.0), (2, 1, 20.5), (3, 1, 4.0)], [(10, 1), (10, 2)]
     found = reconcile(*frames(spark, own, [(10, 1, 30.5)], members, [(11, 1, 34.5)])).collect()
     assert len(found) == 5 and all(r.base == pytest.approx(r.reconciled, abs=1e-9) for r in found)
+
+
+def test_the_hierarchy_is_not_broadcast_in_every_step(spark):
+    values = spark.createDataFrame([(1, 1, 2.0), (2, 1, 3.0)], "unit long, month int, r double")
+    members = spark.createDataFrame([(10, 1), (10, 2)], "root long, unit long")
+    down = _handed_down(_summed(values, members, "r"), members, "r")
+    assert sorted(map(tuple, down.collect())) == [(1, 1, 5.0), (2, 1, 5.0)]
+    plan = down._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan.split("Initial Plan")[0]
