@@ -108,6 +108,24 @@ def test_missing_provider_fails_before_writing(org):
         guarded_output(SpendForecast(org, 202404, ["OCI"]))
 
 
+@pytest.mark.parametrize("with_total", [True, False])
+def test_checks_find_spend_with_and_without_a_total_unit(spark, with_total):
+    units = [unit for unit in UNITS if with_total or not unit[2]]
+    assert not guarded_output(SpendForecast(tables(spark, LINES, units, HIERARCHY), 202404)).isEmpty()
+    unmapped = tables(spark, LINES, units, [])
+    if with_total:
+        assert not guarded_output(SpendForecast(unmapped, 202404)).isEmpty()
+    else:
+        with pytest.raises(EmptyRunError):
+            guarded_output(SpendForecast(unmapped, 202404))
+
+
+def test_checks_leave_the_roll_up_to_the_forecast(org):
+    run = SpendForecast(org, 202404)
+    guarded_output(run)
+    assert not run.monthly.is_cached
+
+
 def test_exclude_all_bu_roots_keeps_copies(spark, org):
     kept = rollup.exclude_all_bu_roots(org.bu_hierarchy, org.business_units).collect()
     assert sorted((r["root_bu_id"], r["bu_id"]) for r in kept) == [
